@@ -120,6 +120,19 @@ def segment_sizes(customers: DataFrame) -> DataFrame:
     return customers.groupBy("segment").agg(F.count(F.lit(1)).alias("n"))
 
 
+def display_features(df: DataFrame, names: dict[str, str] | None, *columns: str) -> DataFrame:
+    """Replace feature ids in ``columns`` by display names (for example the table's column names)."""
+    if not names:
+        return df
+    out = df
+    for c in columns:
+        expr = F.col(c)
+        for key, label in names.items():
+            expr = F.when(F.col(c) == key, F.lit(label)).otherwise(expr)
+        out = out.withColumn(c, expr)
+    return out
+
+
 def _stacked(customers: DataFrame, features: Sequence[str]) -> DataFrame:
     return customers.select(
         "segment",
@@ -183,9 +196,9 @@ def _bin(f: str, lo: float | None, hi: float | None, n_bins: int) -> Column:
         return F.lit(None).cast("int")
     if hi == lo:
         return F.when(v.isNotNull(), F.lit(1))
-    width = (hi - lo) / n_bins
-    raw = F.floor((v - F.lit(lo)) / F.lit(width)).cast("int") + 1
-    return F.least(raw, F.lit(n_bins))
+    raw = F.floor(F.lit(float(n_bins)) * (v - F.lit(lo)) / F.lit(hi - lo)).cast("int") + 1
+    # least() skips NULLs, so a missing value must stay NULL explicitly.
+    return F.when(v.isNotNull(), F.least(raw, F.lit(n_bins)))
 
 
 def segment_pair_bins(
@@ -235,7 +248,7 @@ def segment_density(
     inliers = _inliers(customers)
     ranges = _ranges(inliers, features)
     stacked = _stacked(inliers, features)
-    totals = stacked.groupBy("feature").agg(F.count(F.lit(1)).alias("_N"))
+    totals = stacked.groupBy("feature").agg(F.count(F.lit(1)).alias("_total"))
     params = (
         stacked.groupBy("segment", "feature")
         .agg(
@@ -255,17 +268,17 @@ def segment_density(
         hi = F.when(F.col("feature") == f, F.lit(ranges[f][1])).otherwise(hi)
     step = (hi - lo) / F.lit(grid - 1)
     points = weights.join(params, ["segment", "feature"], "inner").select(
-        "segment", "feature", "value", "_w", "_n", "_N", "_h",
+        "segment", "feature", "value", "_w", "_n", "_total", "_h",
         F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("i"),
     ).withColumn("x", lo + F.col("i") * step)
     z = (F.col("x") - F.col("value")) / F.col("_h")
     summed = points.groupBy("segment", "feature", "i", "x").agg(
         F.sum(F.col("_w") * F.exp(-0.5 * z * z)).alias("_s"),
         F.first("_n").alias("_n"),
-        F.first("_N").alias("_N"),
+        F.first("_total").alias("_total"),
         F.first("_h").alias("_h"),
     )
-    density = (F.col("_n") / F.col("_N")) / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))) * F.col("_s")
+    density = (F.col("_n") / F.col("_total")) / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))) * F.col("_s")
     return summed.select("segment", "feature", F.col("i").cast("int").alias("i"), "x", density.alias("density"))
 
 

@@ -80,15 +80,18 @@ def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.segment_box_stats(profiles(spark, data_dir))
+    """Box statistics per segment, features named by the table's columns."""
+    return prof.display_features(prof.segment_box_stats(profiles(spark, data_dir)), CUSTOMERS_TO_EXPORT, "feature")
 
 
 def segment_pair_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.segment_pair_bins(profiles(spark, data_dir))
+    """Pair counts per segment, features named by the table's columns."""
+    return prof.display_features(prof.segment_pair_bins(profiles(spark, data_dir)), CUSTOMERS_TO_EXPORT, "x", "y")
 
 
 def segment_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.segment_density(profiles(spark, data_dir))
+    """Kernel densities per segment, features named by the table's columns."""
+    return prof.display_features(prof.segment_density(profiles(spark, data_dir)), CUSTOMERS_TO_EXPORT, "feature")
 
 
 def sample_inliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,23 @@ LEGS_SCHEMA = T.StructType(
     ]
 )
 
+# The exported legs table as written by the preparing stage's exporters.
+EXPORT_LEGS_SCHEMA = T.StructType(
+    [
+        T.StructField("nk_ota_localizer_id", T.StringType(), True),
+        T.StructField("fk_contact", T.StringType(), True),
+        T.StructField("place_origin_departure", T.StringType(), True),
+        T.StructField("place_destination_departure", T.StringType(), True),
+        T.StructField("fk_departure_ota_bus_company", T.StringType(), True),
+        T.StructField("gmv_success", T.DoubleType(), True),
+        T.StructField("total_tickets_quantity_success", T.IntegerType(), True),
+        T.StructField("purchase_datetime", T.TimestampNTZType(), True),
+        T.StructField("valor_passagem", T.DoubleType(), True),
+        T.StructField("valor_trecho", T.DoubleType(), True),
+        T.StructField("leg", T.IntegerType(), True),
+    ]
+)
+
 # Exported legs table (exporter names) -> library names.
 EXPORT_TO_LEGS = {
     "nk_ota_localizer_id": "purchase_id",

@@ -21,24 +21,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from farelane.columns import EXPORT_LEGS_SCHEMA
 from farelane.functions import whole_days
 from farelane.operators.customers import gap_stats, repurchase_flags
 from farelane.session import scratch_path
 from farelane.sources.tables import legs_from_export, path_exists
 
 
-def legs_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming legs (library column names) from an exported legs folder."""
-    batch_reader = spark.read
-    reader = spark.readStream
+def legs_stream(
+    spark: SparkSession,
+    source_dir: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    schema: StructType = EXPORT_LEGS_SCHEMA,
+) -> DataFrame:
+    """Streaming legs (library column names) from Parquet files of an exported legs table."""
+    reader = spark.readStream.schema(schema)
     if file_glob:
-        batch_reader = batch_reader.option("pathGlobFilter", file_glob)
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    schema = batch_reader.parquet(source_dir).schema
-    return legs_from_export(reader.schema(schema).parquet(source_dir))
+    return legs_from_export(reader.parquet(source_dir))
 
 
 def _clean_value() -> F.Column:

@@ -5,9 +5,15 @@ history order (time, then leg, purchase id and the other leg columns), so a
 model trained on them never sees the future.  The two targets - the next
 leg's route and the whole days until it - come from the following leg.
 
-All windows partition by ``customer`` (or by ``customer`` plus one value, which
-the same hash partitioning satisfies), so the table is shuffled once and
-only re-sorted per window.
+Ordinary customers go through windows partitioned by ``customer`` (or by
+``customer`` plus one value, which the same hash partitioning satisfies), so
+the table is shuffled once and only re-sorted per window.  A window puts a
+customer's whole history in one task, so customers with more than
+``hot_rows`` legs (the anonymous buyer, say) take a second path that spreads
+one history over many tasks: legs are numbered with the distributed
+``number_rows``, neighbours are found by equi-joins on ``(customer, seq)``,
+and running aggregates are computed inside blocks of ``block_rows``
+positions plus a carry from the earlier blocks.
 """
 
 from __future__ import annotations
@@ -17,8 +23,16 @@ from pyspark.sql import functions as F
 
 from farelane.columns import HISTORY_ORDER
 from farelane.functions import month_of, route_key, weekday_of, whole_days
+from farelane.operators.ranking import number_rows
 
 TOP_ROUTES = 20
+HOT_CUSTOMER_ROWS = 1_000_000  # longer histories are spread over many tasks
+BLOCK_ROWS = 50_000  # positions per block on the spread path
+HISTORY_COLUMNS = [
+    "purchase_id", "leg", "customer", "ts", "route", "recency", "seq", "prior_spend", "prior_mean_ticket",
+    "n_destinations", "n_carriers", "n_months", "n_weekdays", "month", "weekday", "prior_mean_gap", "tenure",
+    "mode_route", "mode_carrier", "previous_route", "next_route", "days_to_next",
+]
 
 
 def _order() -> list[Column]:
@@ -63,7 +77,16 @@ def _running_distinct(value: Column | str, name: str) -> Column:
     return F.sum(first_row.cast("long")).over(_upto(history_window()))
 
 
-def history_features(legs: DataFrame) -> DataFrame:
+def _prepared(legs: DataFrame) -> DataFrame:
+    return (
+        coerce_leg_values(legs)
+        .withColumn("route", route_key("origin", "destination"))
+        .withColumn("month", month_of("ts"))
+        .withColumn("weekday", weekday_of("ts"))
+    )
+
+
+def history_features(legs: DataFrame, hot_rows: int = HOT_CUSTOMER_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Features and targets for every leg (repeats kept).
 
     Columns: ``purchase_id, leg, customer, ts, route, recency, seq, prior_spend,
@@ -71,14 +94,26 @@ def history_features(legs: DataFrame) -> DataFrame:
     weekday, prior_mean_gap, tenure, mode_route, mode_carrier, previous_route,
     next_route, days_to_next``.  ``recency`` is the days since the previous leg
     (0 on the first), never the days to the next one.
+
+    Customers with more than ``hot_rows`` legs are computed by the spread
+    path; the two paths give identical rows.
     """
+    sizes = legs.groupBy("customer").agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.where(F.col("_n") > hot_rows).select("customer")
+    n_hot = hot.count()
+    if n_hot == 0:
+        return _windowed_history(legs)
+    # At most (rows / hot_rows) customers can be hot, so the list is small by construction.
+    hot = F.broadcast(hot)
+    ordinary = legs.join(hot, "customer", "left_anti")
+    heavy = legs.join(hot, "customer", "left_semi")
+    return _windowed_history(ordinary).unionByName(_spread_history(heavy, block_rows))
+
+
+def _windowed_history(legs: DataFrame) -> DataFrame:
+    """History features by per-customer windows (one shuffle on ``customer``)."""
     w = history_window()
-    base = (
-        coerce_leg_values(legs)
-        .withColumn("route", route_key("origin", "destination"))
-        .withColumn("month", month_of("ts"))
-        .withColumn("weekday", weekday_of("ts"))
-    )
+    base = _prepared(legs)
     step1 = base.select(
         "*",
         F.row_number().over(w).cast("long").alias("seq"),
@@ -127,6 +162,129 @@ def history_features(legs: DataFrame) -> DataFrame:
     )
 
 
+def _spread_history(legs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """History features with no task holding more than one block of a customer's history."""
+    base = _prepared(legs)
+    numbered = number_rows(base, HISTORY_ORDER, ["customer"], "seq").withColumn(
+        "_blk", F.floor((F.col("seq") - 1) / block_rows).cast("long")
+    )
+    def keyed(df: DataFrame, shift: int, **cols: str) -> DataFrame:
+        return df.select(
+            F.col("customer").alias("_k_customer"),
+            (F.col("seq") + shift).alias("_k_seq"),
+            *[F.col(src).alias(dst) for dst, src in cols.items()],
+        )
+
+    def attach(df: DataFrame, other: DataFrame) -> DataFrame:
+        cond = (df["customer"] == other["_k_customer"]) & (df["seq"] == other["_k_seq"])
+        return df.join(other, cond, "left").drop("_k_customer", "_k_seq")
+
+    # Neighbours: the previous and the next leg of the same customer.
+    x = attach(numbered, keyed(numbered, 1, _prev_ts="ts", _prev_route="route"))
+    x = attach(x, keyed(numbered, -1, _next_ts="ts", next_route="route"))
+    x = x.withColumn("_gap", whole_days(F.col("_prev_ts"), F.col("ts")))
+
+    # First leg time per customer (the spread path only holds the few hot customers).
+    first = numbered.where(F.col("seq") == 1).select(F.col("customer").alias("_f_customer"), F.col("ts").alias("_first_ts"))
+    x = x.join(F.broadcast(first), x["customer"] == first["_f_customer"], "left").drop("_f_customer")
+
+    # First appearance of each value, marked on the leg where it happens.
+    flags = None
+    for name, value in [("_fd", "destination"), ("_fc", "carrier"), ("_fm", "month"), ("_fw", "weekday")]:
+        firsts = numbered.groupBy("customer", value).agg(F.min("seq").alias("seq")).select(
+            "customer", "seq", F.lit(name).alias("_kind")
+        )
+        flags = firsts if flags is None else flags.unionByName(firsts)
+    flag_cols = flags.groupBy("customer", "seq").agg(
+        *[F.max((F.col("_kind") == n).cast("long")).alias(n) for n in ["_fd", "_fc", "_fm", "_fw"]]
+    )
+    x = attach(x, flag_cols.select(F.col("customer").alias("_k_customer"), F.col("seq").alias("_k_seq"), "_fd", "_fc", "_fm", "_fw"))
+
+    # Mode candidates: running count of the value and the position where it first appeared.
+    def mode_candidates(value: str, skip_empty: bool, name: str) -> DataFrame:
+        rows = numbered.select("customer", value, "seq")
+        if skip_empty:
+            rows = rows.where(F.col(value) != "")
+        counted = number_rows(rows, ["seq"], ["customer", value], "_cnt")
+        firsts = rows.groupBy("customer", value).agg(F.min("seq").alias("_first"))
+        joined = counted.join(firsts, ["customer", value], "inner")
+        return joined.select(
+            F.col("customer").alias("_k_customer"),
+            F.col("seq").alias("_k_seq"),
+            F.struct(F.col("_cnt").alias("n"), (-F.col("_first")).alias("neg_first"), F.col(value).alias("v")).alias(name),
+        )
+
+    x = attach(x, mode_candidates("route", True, "_cand_route"))
+    x = attach(x, mode_candidates("carrier", True, "_cand_carrier"))
+
+    # Running aggregates inside each block, then a carry from the earlier blocks.
+    w = Window.partitionBy("customer", "_blk").orderBy("seq")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = x.select(
+        "*",
+        F.sum("leg_value_0").over(before).alias("_l_spend"),
+        F.sum("_gap").over(before).alias("_l_gap_sum"),
+        F.count("_gap").over(before).alias("_l_gap_n"),
+        F.max("_cand_route").over(before).alias("_l_route"),
+        F.max("_cand_carrier").over(before).alias("_l_carrier"),
+        *[F.sum(F.coalesce(F.col(n), F.lit(0))).over(upto).alias(f"_l{n}") for n in ["_fd", "_fc", "_fm", "_fw"]],
+    )
+    totals = x.groupBy("customer", "_blk").agg(
+        F.sum("leg_value_0").alias("_t_spend"),
+        F.sum("_gap").alias("_t_gap_sum"),
+        F.count("_gap").alias("_t_gap_n"),
+        F.max("_cand_route").alias("_t_route"),
+        F.max("_cand_carrier").alias("_t_carrier"),
+        *[F.sum(F.coalesce(F.col(n), F.lit(0))).alias(f"_t{n}") for n in ["_fd", "_fc", "_fm", "_fw"]],
+    )
+    earlier = Window.partitionBy("customer").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(
+        F.col("customer").alias("_c_customer"),
+        F.col("_blk").alias("_c_blk"),
+        F.sum("_t_spend").over(earlier).alias("_c_spend"),
+        F.sum("_t_gap_sum").over(earlier).alias("_c_gap_sum"),
+        F.sum("_t_gap_n").over(earlier).alias("_c_gap_n"),
+        F.max("_t_route").over(earlier).alias("_c_route"),
+        F.max("_t_carrier").over(earlier).alias("_c_carrier"),
+        *[F.sum(f"_t{n}").over(earlier).alias(f"_c{n}") for n in ["_fd", "_fc", "_fm", "_fw"]],
+    )
+    y = local.join(carry, (local["customer"] == carry["_c_customer"]) & (local["_blk"] == carry["_c_blk"]), "left")
+
+    def plus(a: str, b: str) -> Column:
+        return F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0))
+
+    spend = plus("_l_spend", "_c_spend").cast("double")
+    gap_sum = plus("_l_gap_sum", "_c_gap_sum")
+    gap_n = plus("_l_gap_n", "_c_gap_n")
+    mode_route = F.greatest(F.col("_l_route"), F.col("_c_route")).getField("v")
+    mode_carrier = F.greatest(F.col("_l_carrier"), F.col("_c_carrier")).getField("v")
+    return y.select(
+        "purchase_id",
+        "leg",
+        "customer",
+        "ts",
+        "route",
+        F.coalesce(F.col("_gap"), F.lit(0)).cast("long").alias("recency"),
+        F.col("seq").cast("long").alias("seq"),
+        spend.alias("prior_spend"),
+        F.when(F.col("seq") > 1, spend / (F.col("seq") - 1)).otherwise(F.col("leg_value_0")).alias("prior_mean_ticket"),
+        plus("_l_fd", "_c_fd").cast("long").alias("n_destinations"),
+        plus("_l_fc", "_c_fc").cast("long").alias("n_carriers"),
+        plus("_l_fm", "_c_fm").cast("long").alias("n_months"),
+        plus("_l_fw", "_c_fw").cast("long").alias("n_weekdays"),
+        F.col("month").cast("int").alias("month"),
+        F.col("weekday").cast("int").alias("weekday"),
+        F.when(gap_n > 0, gap_sum / gap_n).otherwise(F.lit(0.0)).alias("prior_mean_gap"),
+        whole_days(F.col("_first_ts"), F.col("ts")).alias("tenure"),
+        F.coalesce(mode_route, F.col("route")).alias("mode_route"),
+        F.coalesce(mode_carrier, F.col("carrier")).alias("mode_carrier"),
+        F.coalesce(F.col("_prev_route"), F.col("route")).alias("previous_route"),
+        "next_route",
+        whole_days(F.col("ts"), F.col("_next_ts")).alias("days_to_next"),
+    )
+
+
 def labelled_rows(history: DataFrame) -> DataFrame:
     """History rows that have a next-route target (every leg but each customer's last)."""
     return history.where(F.col("next_route").isNotNull())

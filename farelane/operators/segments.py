@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from farelane.columns import CLUSTER_FEATURES, NUMERIC_CUSTOMER_COLUMNS
 from farelane.functions import finite_or_zero
 from farelane.operators.ranking import approx_quantiles_wide, exact_quantiles_wide
+from farelane.session import partitions_for
 
 FENCE_K = 1.5
 N_CLUSTERS = 4
@@ -202,6 +203,8 @@ def kmeans_segments(
     mean of its own cluster.  Returns the labels with the model and scaling
     statistics for reuse.
     """
+    # Fences, scaling and the fits each read the customers; cut the lineage once.
+    customers = customers.checkpoint(eager=True)
     flagged = flag_outliers(customers, features, fence_k)
     inliers = flagged.where(~F.col("is_outlier"))
     outliers = flagged.where(F.col("is_outlier")).select(
@@ -210,8 +213,8 @@ def kmeans_segments(
     stats = fit_robust_scaling(inliers, features)
     scaled = stats.scale(inliers, features)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    points = assembler.transform(scaled).cache()
-    n_points = points.count()
+    n_points = scaled.count()
+    points = assembler.transform(scaled).repartition(partitions_for(n_points)).cache()
     if n_points == 0:
         points.unpersist()
         return Segmentation(outliers, None, stats, None)

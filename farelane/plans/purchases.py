@@ -119,7 +119,7 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_and_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one end to end: pseudonymized customers with features and k-means segments."""
     legs, _ = pseudo.pseudonymize(raw_legs(spark, data_dir))
-    features = cust.customer_features(legs)
+    features = cust.customer_features(legs.checkpoint(eager=True)).checkpoint(eager=True)
     segmentation = seg.kmeans_segments(features)
     return features.join(segmentation.segments, "customer", "inner").select(*CUSTOMER_FEATURE_COLUMNS, "segment")
 

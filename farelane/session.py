@@ -83,3 +83,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+ROWS_PER_PARTITION = 100_000
+
+
+def partitions_for(n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partition count for an iterative fit over ``n_rows`` cached rows.
+
+    Iterative learners run one job per step; tiny partitions make every step
+    pay scheduling overhead, while huge ones limit parallelism.  About
+    ``rows_per_partition`` rows per partition balances the two.
+    """
+    return max(1, -(-int(n_rows) // rows_per_partition))

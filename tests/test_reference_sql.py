@@ -90,3 +90,15 @@ def test_job_matches_reference_sql(spark, tables_root, folder, name):
     data_dir = f"{tables_root}/{folder}"
     problems = compare(job(spark, data_dir), duckdb_rows(data_dir, sql))
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_spread_history_matches_reference_sql(spark, tables_root, folder):
+    """Long histories spread over many tasks give the same rows as the per-customer windows."""
+    from farelane.operators import history as hist
+    from farelane.sources import read_trip_legs
+
+    data_dir = f"{tables_root}/{folder}"
+    spread = hist.history_features(read_trip_legs(spark, data_dir), hot_rows=50, block_rows=7)
+    problems = compare(spread, duckdb_rows(data_dir, legs_sql.HISTORY_FEATURES_SQL))
+    assert not problems, "\n".join(problems)

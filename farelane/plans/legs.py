@@ -265,6 +265,14 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.score_customers(models, snapshot)
 
 
+def score_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the ten customers with the most legs (those with two or more legs)."""
+    _, models, _ = _fitted(spark, data_dir)
+    snapshot = hist.customer_snapshot(history(spark, data_dir))
+    top = top_customers(spark, data_dir).select("customer")
+    return mdl.score_customers(models, snapshot, top)
+
+
 def next_purchase_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage three's held-out predictions (rows within 365 days of the latest leg)."""
     rows, models, _ = _fitted(spark, data_dir, within_window=True)

@@ -50,7 +50,7 @@ class RunLayout:
         return self.path(f"_stages/{stage}")
 
 
-def _mark_done(spark: SparkSession, layout: RunLayout, stage: str) -> None:
+def mark_done(spark: SparkSession, layout: RunLayout, stage: str) -> None:
     spark.createDataFrame([(stage,)], "stage string").coalesce(1).write.mode("overwrite").json(layout.marker(stage))
 
 
@@ -127,7 +127,7 @@ def run_all(spark: SparkSession, purchases_path: str, output_dir: str) -> RunLay
         # Fail on a bad export before touching any output.
         read_purchases(spark, purchases_path)
         prepare_stage(spark, purchases_path, layout)
-        _mark_done(spark, layout, "prepare")
+        mark_done(spark, layout, "prepare")
     steps = {
         "repurchase": repurchase_stage,
         "next_purchase": next_purchase_stage,
@@ -136,7 +136,7 @@ def run_all(spark: SparkSession, purchases_path: str, output_dir: str) -> RunLay
     for name, step in steps.items():
         if not stage_done(spark, layout, name):
             step(spark, layout)
-            _mark_done(spark, layout, name)
+            mark_done(spark, layout, name)
     return layout
 
 

@@ -24,7 +24,7 @@ def test_full_run_writes_every_output_and_resumes(spark, small_dir, scratch):
     purchases = table_path(small_dir, "ticket_purchases")
     layout = stages.RunLayout(out)
     stages.prepare_stage(spark, purchases, layout)
-    stages._mark_done(spark, layout, "prepare")
+    stages.mark_done(spark, layout, "prepare")
     legs_before = _files(layout.path("legs"))
     stages.run_all(spark, purchases, out)
     for name in ["legs", "customers", "repurchase", "predictions", "models/route_model", "scores", "profile",

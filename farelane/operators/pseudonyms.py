@@ -112,6 +112,11 @@ def apply_dictionaries(legs: DataFrame, dicts: Dictionaries) -> DataFrame:
 
 
 def pseudonymize(legs: DataFrame) -> tuple[DataFrame, Dictionaries]:
-    """Pseudonymize legs; returns the new legs and the three dictionaries."""
+    """Pseudonymize legs; returns the new legs and the three dictionaries.
+
+    The three dictionaries and their application each read the legs, so the
+    legs are checkpointed once rather than derived from the export four times.
+    """
+    legs = legs.checkpoint(eager=True)
     dicts = build_dictionaries(legs)
     return apply_dictionaries(legs, dicts), dicts

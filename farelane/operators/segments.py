@@ -193,7 +193,7 @@ def kmeans_segments(
     seed: int = SEED,
     fence_k: float = FENCE_K,
     max_iter: int = 300,
-    parallelism: int = 4,
+    parallelism: int = N_STARTS,
 ) -> Segmentation:
     """Segment customers: ``outliers`` for fenced ones, ``cluster_1..k`` for the rest.
 

@@ -22,8 +22,10 @@ def stratified_split(
 
     The hash is the MD5 of ``'<seed>|purchase_id|leg'``; ties follow history
     order.  A one-row class stays in training.  The ranking is distributed, so
-    one large class is split over many tasks.
+    one large class is split over many tasks.  The rows are checkpointed once,
+    since the ranking and the class sizes each read them.
     """
+    rows = rows.checkpoint(eager=True)
     hashed = rows.withColumn("_h", md5_key(seed, "purchase_id", "leg"))
     ranked = number_rows(hashed, ["_h", "customer", "ts", "seq"], [target], "_r")
     sizes = rows.groupBy(target).agg(F.count(F.lit(1)).alias("_class_n"))

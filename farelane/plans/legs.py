@@ -273,6 +273,22 @@ def score_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.score_customers(models, snapshot, top)
 
 
+def holdout_route_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-route precision, recall, F1 and support of the fitted classifier on its hold-out rows."""
+    rows, models, _ = _fitted(spark, data_dir, within_window=True, save=False)
+    pred = mdl.predict_holdout(models, rows)
+    return met.classification_report(
+        pred.select(F.col("actual_route").alias("actual"), F.col("predicted_route").alias("predicted"))
+    )
+
+
+def holdout_days_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``n, rmse`` of the fitted days-to-next regressor on its hold-out rows."""
+    rows, models, _ = _fitted(spark, data_dir, within_window=True, save=False)
+    pred = mdl.predict_holdout(models, rows)
+    return met.rmse(pred.select(F.col("actual_days").alias("actual"), F.col("predicted_days").alias("predicted")))
+
+
 def next_purchase_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage three's held-out predictions (rows within 365 days of the latest leg)."""
     rows, models, _ = _fitted(spark, data_dir, within_window=True)

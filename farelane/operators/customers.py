@@ -6,6 +6,8 @@ shuffle.  The gap statistics need consecutive legs; they come from
 ``history_gaps``, which numbers each customer's legs with the distributed
 numbering and pairs neighbours with an equi-join on ``(customer, seq)``:
 a hot customer's legs are spread over many tasks instead of one window.
+The full feature table and the repurchase table aggregate the same numbered
+(checkpointed) legs they pair, so their input is read by one pass only.
 """
 
 from __future__ import annotations
@@ -26,14 +28,19 @@ def latest_ts(legs: DataFrame) -> Column:
     return legs.select(F.max("ts")).scalar()
 
 
-def history_gaps(legs: DataFrame) -> DataFrame:
+def numbered_legs(legs: DataFrame) -> DataFrame:
+    """The legs' customer and history-order columns with ``seq`` per customer (checkpointed)."""
+    return number_rows(legs.select("customer", *HISTORY_ORDER), HISTORY_ORDER, ["customer"], "seq")
+
+
+def history_gaps(legs: DataFrame, numbered: DataFrame | None = None) -> DataFrame:
     """One row per consecutive pair of a customer's legs: ``customer``, ``gap`` in whole days.
 
     Legs are numbered per customer in history order (time first); leg ``k``
     is paired with leg ``k + 1`` by an equi-join.  Customers with one leg have
     no row.
     """
-    numbered = number_rows(legs.select("customer", *HISTORY_ORDER), HISTORY_ORDER, ["customer"], "seq")
+    numbered = numbered if numbered is not None else numbered_legs(legs)
     pairs = numbered.select("customer", "seq", "ts")
     nxt = pairs.select(
         F.col("customer").alias("_c"), (F.col("seq") - 1).alias("_s"), F.col("ts").alias("_next_ts")
@@ -42,9 +49,9 @@ def history_gaps(legs: DataFrame) -> DataFrame:
     return joined.select("customer", whole_days(F.col("ts"), F.col("_next_ts")).alias("gap"))
 
 
-def gap_stats(legs: DataFrame) -> DataFrame:
+def gap_stats(legs: DataFrame, numbered: DataFrame | None = None) -> DataFrame:
     """``customer``, ``mean_gap`` (mean of floored gaps) and ``min_gap`` for customers with 2+ legs."""
-    return history_gaps(legs).groupBy("customer").agg(
+    return history_gaps(legs, numbered).groupBy("customer").agg(
         F.avg("gap").alias("mean_gap"), F.min("gap").alias("min_gap")
     )
 
@@ -118,9 +125,10 @@ def customer_features(legs: DataFrame) -> DataFrame:
     ``customer, recency, frequency, monetary, mean_ticket, std_ticket,
     mean_gap, n_destinations, n_carriers, n_months, n_weekdays``.
     """
-    anchor = latest_ts(legs)
-    agg = legs.groupBy("customer").agg(*_value_stats(), *_diversity())
-    with_gaps = agg.join(gap_stats(legs).select("customer", "mean_gap"), "customer", "left")
+    numbered = numbered_legs(legs)
+    anchor = latest_ts(numbered)
+    agg = numbered.groupBy("customer").agg(*_value_stats(), *_diversity())
+    with_gaps = agg.join(gap_stats(legs, numbered).select("customer", "mean_gap"), "customer", "left")
     return with_gaps.select(
         "customer",
         whole_days(F.col("last_ts"), anchor).alias("recency"),
@@ -152,6 +160,7 @@ def repurchase_flags(
 
 def repurchase_table(legs: DataFrame) -> DataFrame:
     """Stage two's table: ``customer, recency, frequency, monetary, buy_7d, buy_30d, min_gap``."""
-    flagged = repurchase_flags(customer_rfm(legs))
-    out = flagged.join(gap_stats(legs).select("customer", "min_gap"), "customer", "left")
+    numbered = numbered_legs(legs)
+    flagged = repurchase_flags(customer_rfm(numbered))
+    out = flagged.join(gap_stats(legs, numbered).select("customer", "min_gap"), "customer", "left")
     return out.select("customer", "recency", "frequency", "monetary", "buy_7d", "buy_30d", "min_gap")

@@ -194,6 +194,7 @@ def kmeans_segments(
     fence_k: float = FENCE_K,
     max_iter: int = 300,
     parallelism: int = N_STARTS,
+    checkpoint_input: bool = True,
 ) -> Segmentation:
     """Segment customers: ``outliers`` for fenced ones, ``cluster_1..k`` for the rest.
 
@@ -203,8 +204,10 @@ def kmeans_segments(
     mean of its own cluster.  Returns the labels with the model and scaling
     statistics for reuse.
     """
-    # Fences, scaling and the fits each read the customers; cut the lineage once.
-    customers = customers.checkpoint(eager=True)
+    # Fences, scaling and the fits each read the customers; cut the lineage once
+    # (callers passing an already materialised table can skip this).
+    if checkpoint_input:
+        customers = customers.checkpoint(eager=True)
     flagged = flag_outliers(customers, features, fence_k)
     inliers = flagged.where(~F.col("is_outlier"))
     outliers = flagged.where(F.col("is_outlier")).select(

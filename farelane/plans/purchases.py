@@ -119,8 +119,9 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_and_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one end to end: pseudonymized customers with features and k-means segments."""
     legs, _ = pseudo.pseudonymize(raw_legs(spark, data_dir))
+    # The pseudonymized legs feed a ranking that reads its input twice: materialise them once.
     features = cust.customer_features(legs.checkpoint(eager=True)).checkpoint(eager=True)
-    segmentation = seg.kmeans_segments(features)
+    segmentation = seg.kmeans_segments(features, checkpoint_input=False)
     return features.join(segmentation.segments, "customer", "inner").select(*CUSTOMER_FEATURE_COLUMNS, "segment")
 
 
@@ -131,7 +132,7 @@ def repurchase_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment profile of raw-purchase customers with deterministic stand-in segments."""
-    features = cust.customer_features(raw_legs(spark, data_dir))
+    features = cust.customer_features(raw_legs(spark, data_dir)).checkpoint(eager=True)
     outliers = seg.iqr_outliers(features)
     segmented = prof.stand_in_segments(features, outliers)
     return prof.segment_profile(segmented)

@@ -91,8 +91,15 @@ def build_dictionaries(legs: DataFrame) -> Dictionaries:
     return Dictionaries(place_dictionary(legs), carrier_dictionary(legs), customer_dictionary(legs))
 
 
-def _replace(df: DataFrame, column: str, dictionary: DataFrame, key: str) -> DataFrame:
+BROADCAST_DICTIONARY_ROWS = 2_000_000  # larger dictionaries are joined by shuffle
+
+
+def _replace(df: DataFrame, column: str, dictionary: DataFrame, key: str, size_checked: bool = True) -> DataFrame:
     lookup = dictionary.select(F.col(key).alias("_k"), F.col("label").alias("_label"))
+    if size_checked and lookup.count() <= BROADCAST_DICTIONARY_ROWS:
+        # Terminal and carrier use is very skewed; a broadcast lookup never
+        # routes one popular code's legs to a single task.
+        lookup = F.broadcast(lookup)
     joined = df.join(lookup, df[column] == lookup["_k"], "left")
     return joined.withColumn(column, F.coalesce(F.col("_label"), F.col(column))).drop("_k", "_label")
 
@@ -100,14 +107,19 @@ def _replace(df: DataFrame, column: str, dictionary: DataFrame, key: str) -> Dat
 def apply_dictionaries(legs: DataFrame, dicts: Dictionaries) -> DataFrame:
     """Replace places, carriers and customers by their pseudonyms; sentinels stay.
 
-    The anonymous customer's legs (one hot key) skip the customer join
-    entirely and are appended back, so no task has to stream them through a join.
+    Place and carrier dictionaries are broadcast after a size check (a shuffle
+    join beyond it).  The customer dictionary grows with the customers and is
+    joined by shuffle; the anonymous customer's legs (one hot key) skip that
+    join entirely and are appended back, so no task has to stream them
+    through it.
     """
     out = _replace(legs, "origin", dicts.places.withColumnRenamed("place", "origin_key"), "origin_key")
     out = _replace(out, "destination", dicts.places.withColumnRenamed("place", "dest_key"), "dest_key")
     out = _replace(out, "carrier", dicts.carriers, "carrier")
     anonymous = out.where(F.col("customer") == UNKNOWN_CUSTOMER)
-    known = _replace(out.where(F.col("customer") != UNKNOWN_CUSTOMER), "customer", dicts.customers, "customer")
+    known = _replace(
+        out.where(F.col("customer") != UNKNOWN_CUSTOMER), "customer", dicts.customers, "customer", size_checked=False
+    )
     return known.unionByName(anonymous).select(*LEG_COLUMNS)
 
 

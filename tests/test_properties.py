@@ -147,3 +147,43 @@ def test_history_ignores_partitioning_and_later_rows(spark):
     cutoff = dt.datetime(2024, 3, 1)
     early = hist.history_features(legs.where(F.col("ts") < cutoff)).drop("next_route", "days_to_next")
     assert sorted(early.collect()) == sorted(full.where(F.col("ts") < cutoff).collect())
+
+
+def test_approximate_fences_only_differ_near_the_fence(spark, tables_root):
+    from farelane.plans import customers as customer_jobs
+
+    data_dir = f"{tables_root}/sf0.01"
+    customers = customer_jobs.profiles(spark, data_dir)
+    exact = {r["customer"]: r["is_outlier"] for r in seg.iqr_outliers(customers).collect()}
+    approx = {r["customer"]: r["is_outlier"] for r in seg.iqr_outliers(customers, approx=True).collect()}
+    rows = customers.collect()
+    features = ["recency", "frequency", "monetary", "mean_ticket", "n_destinations", "n_carriers"]
+    ranges = {}
+    for f in features:
+        vals = np.array([r[f] for r in rows if r[f] is not None], dtype=float)
+        a1, b1 = np.quantile(vals, 0.24), np.quantile(vals, 0.26)
+        a3, b3 = np.quantile(vals, 0.74), np.quantile(vals, 0.76)
+        ranges[f] = ((2.5 * a1 - 1.5 * b3, 2.5 * b1 - 1.5 * a3), (2.5 * a3 - 1.5 * b1, 2.5 * b3 - 1.5 * a1))
+    for r in rows:
+        if exact[r["customer"]] == approx[r["customer"]]:
+            continue
+        near = any(
+            r[f] is not None and (lo[0] <= r[f] <= lo[1] or hi[0] <= r[f] <= hi[1]) for f, (lo, hi) in ranges.items()
+        )
+        assert near, r["customer"]
+
+
+def test_approximate_medians_within_rank_error(spark, tables_root):
+    from farelane.operators import profiles as prof
+    from farelane.plans import customers as customer_jobs
+
+    customers = customer_jobs.profiles(spark, f"{tables_root}/sf0.01")
+    rows = customers.collect()
+    for r in prof.approx_segment_medians(customers).collect():
+        for f in ["recency", "frequency", "monetary", "mean_ticket", "n_destinations"]:
+            vals = np.array([c[f] for c in rows if c["segment"] == r["segment"] and c[f] is not None], dtype=float)
+            got = r[f"median_{f}"]
+            if len(vals) == 0:
+                assert got is None
+                continue
+            assert np.quantile(vals, 0.49) - 1e-9 <= got <= np.quantile(vals, 0.51) + 1e-9

@@ -216,12 +216,14 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return trn.encode_categories(history(spark, data_dir), MODEL_CATEGORICAL_FEATURES)
 
 
-def split_rows(spark: SparkSession, data_dir: str, within_window: bool = False) -> DataFrame:
+def split_rows(spark: SparkSession, data_dir: str, within_window: bool = False, history_rows: DataFrame | None = None) -> DataFrame:
     """History rows with a top-20 target and their train / test flag."""
-    source = legs(spark, data_dir)
-    if within_window:
-        source = prep.trailing_window(source)
-    return trn.stratified_split(hist.keep_top_routes(hist.history_features(source)))
+    if history_rows is None:
+        source = legs(spark, data_dir)
+        if within_window:
+            source = prep.trailing_window(source)
+        history_rows = hist.history_features(source)
+    return trn.stratified_split(hist.keep_top_routes(history_rows))
 
 
 def encode_route_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,8 +238,14 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return trn.standardize_table(split_rows(spark, data_dir))
 
 
-def _fitted(spark: SparkSession, data_dir: str, within_window: bool = False, save: bool = True):
-    rows = split_rows(spark, data_dir, within_window).cache()
+def _fitted(
+    spark: SparkSession,
+    data_dir: str,
+    within_window: bool = False,
+    save: bool = True,
+    history_rows: DataFrame | None = None,
+):
+    rows = split_rows(spark, data_dir, within_window, history_rows).cache()
     models, stats = mdl.fit_next_purchase_models(rows)
     if save:
         models.save(scratch_path(spark, "models"))
@@ -260,15 +268,16 @@ def fit_days_to_next(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with two or more legs scored by the fitted models."""
-    _, models, _ = _fitted(spark, data_dir)
-    snapshot = hist.customer_snapshot(history(spark, data_dir))
-    return mdl.score_customers(models, snapshot)
+    history_rows = history(spark, data_dir).checkpoint(eager=True)
+    _, models, _ = _fitted(spark, data_dir, history_rows=history_rows)
+    return mdl.score_customers(models, hist.customer_snapshot(history_rows))
 
 
 def score_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the ten customers with the most legs (those with two or more legs)."""
-    _, models, _ = _fitted(spark, data_dir)
-    snapshot = hist.customer_snapshot(history(spark, data_dir))
+    history_rows = history(spark, data_dir).checkpoint(eager=True)
+    _, models, _ = _fitted(spark, data_dir, history_rows=history_rows)
+    snapshot = hist.customer_snapshot(history_rows)
     top = top_customers(spark, data_dir).select("customer")
     return mdl.score_customers(models, snapshot, top)
 
@@ -282,6 +291,20 @@ def holdout_route_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def holdout_report_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted classifier's hold-out report computed separately for each customer segment.
+
+    Segments come from the customer table; legs of customers without a
+    profile form one group with a NULL segment.
+    """
+    rows, models, _ = _fitted(spark, data_dir, within_window=True, save=False)
+    pred = mdl.predict_holdout(models, rows).select(
+        "customer", F.col("actual_route").alias("actual"), F.col("predicted_route").alias("predicted")
+    )
+    segments = read_customer_profiles(spark, data_dir).select("customer", "segment")
+    return met.classification_report(pred.join(segments, "customer", "left"), group=["segment"])
+
+
 def holdout_days_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """``n, rmse`` of the fitted days-to-next regressor on its hold-out rows."""
     rows, models, _ = _fitted(spark, data_dir, within_window=True, save=False)

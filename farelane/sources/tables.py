@@ -17,11 +17,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+# Older legs exports name the customer column ``cliente`` instead of ``fk_contact``.
+CUSTOMER_ID_FALLBACK = "cliente"
+
+
 def legs_from_export(df: DataFrame) -> DataFrame:
-    """Rename an exported legs table (exporter column names) to the library's leg columns."""
-    return df.select(
-        *[F.col(src).alias(dst) for src, dst in EXPORT_TO_LEGS.items()]
-    )
+    """Rename an exported legs table (exporter column names) to the library's leg columns.
+
+    The customer id is read from ``fk_contact``, or from ``cliente`` when only
+    that column exists.
+    """
+    mapping = dict(EXPORT_TO_LEGS)
+    if "fk_contact" not in df.columns and CUSTOMER_ID_FALLBACK in df.columns:
+        mapping = {(CUSTOMER_ID_FALLBACK if k == "fk_contact" else k): v for k, v in mapping.items()}
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
 
 
 def customers_from_export(df: DataFrame) -> DataFrame:

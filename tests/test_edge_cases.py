@@ -149,3 +149,12 @@ def test_missing_columns_are_named(spark):
 
         select_purchases(df)
     assert "fk_contact" in str(err.value) and "gmv_success" in str(err.value)
+
+
+def test_legs_export_with_the_older_customer_column(spark, small_dir):
+    from farelane.sources import legs_from_export, table_path
+
+    raw = spark.read.parquet(table_path(small_dir, "trip_legs"))
+    renamed = legs_from_export(raw.withColumnRenamed("fk_contact", "cliente"))
+    assert renamed.columns[1] == "customer"
+    assert sorted(renamed.collect()) == sorted(legs_from_export(raw).collect())

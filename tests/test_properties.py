@@ -187,3 +187,15 @@ def test_approximate_medians_within_rank_error(spark, tables_root):
                 assert got is None
                 continue
             assert np.quantile(vals, 0.49) - 1e-9 <= got <= np.quantile(vals, 0.51) + 1e-9
+
+
+def test_segment_can_be_an_extra_model_feature(spark):
+    legs = _habit_legs(spark, customers=40, legs_each=6)
+    rows = trn.stratified_split(hist.keep_top_routes(hist.history_features(legs)))
+    segments = rows.select("customer").distinct().withColumn(
+        "segment", F.concat(F.lit("cluster_"), (F.abs(F.hash("customer")) % 3).cast("string"))
+    )
+    with_segment = rows.join(segments, "customer", "left").cache()
+    models, stats = mdl.fit_next_purchase_models(with_segment, extra_categorical=["segment"])
+    assert [r["feature"] for r in stats.orderBy("position").collect()][-1] == "segment"
+    assert mdl.predict_holdout(models, with_segment).count() == with_segment.where("is_test").count()

@@ -8,9 +8,9 @@ same rows, so restarts neither lose nor double-count input.
 * **RFM** is a stateful streaming aggregation (last time, legs, value sum) in
   ``update`` mode: each batch writes only the customers it changed.
 * **Repurchase** also needs the shortest gap between time-consecutive legs,
-  which a late leg can change anywhere in a history.  Each batch appends its
-  legs to a legs log and recomputes the statistics of the customers it
-  touched from their whole history.
+  which a late leg can change anywhere in a history.  Each batch merges its
+  legs into a per-customer daily summary and updates the shortest gap from
+  the pairs the new legs create (see ``start_repurchase_stream``).
 
 Recency depends on the latest leg of all customers, so it is derived when the
 table is read, not stored.
@@ -18,14 +18,14 @@ table is read, not stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelane.columns import EXPORT_LEGS_SCHEMA
 from farelane.functions import whole_days
-from farelane.operators.customers import gap_stats, repurchase_flags
+from farelane.operators.customers import repurchase_flags
 from farelane.session import scratch_path
 from farelane.sources.tables import legs_from_export, path_exists
 
@@ -97,31 +97,110 @@ def read_customer_rfm(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
+def _versions_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """Every stored version written by micro-batches before ``batch_id`` (None when there is none)."""
+    if not path_exists(spark, root):
+        return None
+    return spark.read.parquet(root).where(F.col("batch_id") < batch_id)
+
+
 def start_repurchase_stream(
     spark: SparkSession, legs: DataFrame, root: str, checkpoint_location: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain per-customer repurchase statistics under ``root/customers``; legs go to ``root/legs``."""
-    legs_log = f"{root}/legs"
+    """Maintain per-customer repurchase statistics under ``root/customers``.
+
+    Besides the customer versions, a per-customer daily summary (first and
+    last leg time of each calendar day, leg count) is kept under ``root/days``.
+    Two legs on one calendar day are less than a day apart, so their gap is 0;
+    otherwise the only new consecutive pairs a batch creates are between
+    neighbouring days with legs.  Since inserting a leg can only shorten the
+    shortest gap, the new minimum is the old one or the smallest gap of those
+    new pairs.  A batch therefore reads the summaries of the customers it
+    touches (bounded by their days, not their legs) instead of their histories.
+    """
     customers_log = f"{root}/customers"
+    days_log = f"{root}/days"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{legs_log}/batch_id={batch_id}")
-        history = spark.read.parquet(legs_log).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = spark.read.parquet(f"{legs_log}/batch_id={batch_id}").select("customer").distinct()
-        affected = history.join(touched, "customer", "left_semi")
-        stats = affected.groupBy("customer").agg(
+        new_days = batch.groupBy("customer", F.to_date("ts").alias("day")).agg(
+            F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
-            F.count(F.lit(1)).alias("frequency"),
+            F.count(F.lit(1)).alias("n"),
             F.sum(_clean_value()).alias("value_sum"),
+        ).checkpoint(eager=True)
+        touched = new_days.select("customer").distinct()
+
+        previous_days = _versions_before(spark, days_log, batch_id)
+        if previous_days is not None:
+            previous_days = previous_days.join(touched, "customer", "left_semi")
+            previous_days = previous_days.groupBy("customer", "day").agg(
+                F.max_by(F.struct("first_ts", "last_ts", "n"), F.col("batch_id")).alias("_v")
+            ).select("customer", "day", "_v.*").withColumn("n_new", F.lit(0).cast("long"))
+        current = new_days.select("customer", "day", "first_ts", "last_ts", "n", F.col("n").alias("n_new"))
+        merged = current if previous_days is None else current.unionByName(previous_days)
+        merged = merged.groupBy("customer", "day").agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("n").alias("n"),
+            F.sum("n_new").alias("n_new"),
+        )
+        # Bounded per customer by its number of days with legs.
+        w = Window.partitionBy("customer").orderBy("day")
+        candidates = merged.select(
+            "customer",
+            "day",
+            "first_ts",
+            "last_ts",
+            "n",
+            "n_new",
+            whole_days(F.lag("last_ts").over(w), F.col("first_ts")).alias("_gap_before"),
+            whole_days(F.col("last_ts"), F.lead("first_ts").over(w)).alias("_gap_after"),
+        )
+        touched_days = candidates.where(F.col("n_new") > 0)
+        gap_candidates = touched_days.groupBy("customer").agg(
+            F.min(
+                F.least(
+                    F.when(F.col("n") >= 2, F.lit(0).cast("long")),
+                    F.col("_gap_before"),
+                    F.col("_gap_after"),
+                )
+            ).alias("_new_gap")
         )
-        with_gaps = stats.join(gap_stats(affected).select("customer", "min_gap"), "customer", "left")
-        _write_version(with_gaps, customers_log, batch_id)
+        batch_totals = new_days.groupBy("customer").agg(
+            F.max("last_ts").alias("_b_last"), F.sum("n").alias("_b_n"), F.sum("value_sum").alias("_b_value")
+        )
+        updated = batch_totals.join(gap_candidates, "customer", "left")
+        previous = _versions_before(spark, customers_log, batch_id)
+        if previous is not None:
+            previous = previous.join(touched, "customer", "left_semi").groupBy("customer").agg(
+                F.max_by(F.struct("last_ts", "frequency", "value_sum", "min_gap"), F.col("batch_id")).alias("_v")
+            ).select("customer", "_v.*")
+            updated = updated.join(previous, "customer", "left")
+        else:
+            updated = updated.select(
+                "*",
+                F.lit(None).cast("timestamp_ntz").alias("last_ts"),
+                F.lit(None).cast("long").alias("frequency"),
+                F.lit(None).cast("double").alias("value_sum"),
+                F.lit(None).cast("long").alias("min_gap"),
+            )
+        value = F.when(
+            F.col("value_sum").isNull() & F.col("_b_value").isNull(), F.lit(None).cast("double")
+        ).otherwise(F.coalesce(F.col("value_sum"), F.lit(0.0)) + F.coalesce(F.col("_b_value"), F.lit(0.0)))
+        version = updated.select(
+            "customer",
+            F.greatest(F.col("last_ts"), F.col("_b_last")).alias("last_ts"),
+            (F.coalesce(F.col("frequency"), F.lit(0)) + F.col("_b_n")).cast("long").alias("frequency"),
+            value.alias("value_sum"),
+            F.least(F.col("min_gap"), F.col("_new_gap")).cast("long").alias("min_gap"),
+        )
+        _write_version(merged.where(F.col("n_new") > 0).drop("n_new"), days_log, batch_id)
+        _write_version(version, customers_log, batch_id)
 
     writer = legs.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
-
 def read_repurchase(spark: SparkSession, root: str) -> DataFrame:
     """``customer, recency, frequency, monetary, buy_7d, buy_30d, min_gap`` from the latest versions."""
     current = _latest(spark, f"{root}/customers", ["last_ts", "frequency", "value_sum", "min_gap"])

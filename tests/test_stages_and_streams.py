@@ -70,16 +70,18 @@ def test_legs_stream_survives_restart(spark, small_dir, scratch):
     assert got == sorted(batch.collect())
 
 
-def test_repurchase_streams_match_batch_after_restarts(spark, small_dir, scratch):
+@pytest.mark.parametrize("folder,n_batches", [("sf0.001", 3), ("odd", 5)])
+def test_repurchase_streams_match_batch_after_restarts(spark, tables_root, scratch, folder, n_batches):
+    small_dir = f"{tables_root}/{folder}"
     legs = spark.read.parquet(table_path(small_dir, "trip_legs"))
     source = f"{scratch}/legs_source"
-    parts = legs.withColumn("_part", F.abs(F.hash("nk_ota_localizer_id")) % 3)
-    for i in range(3):
+    parts = legs.withColumn("_part", F.abs(F.hash("nk_ota_localizer_id")) % n_batches)
+    for i in range(n_batches):
         parts.where(F.col("_part") == i).drop("_part").write.parquet(f"{scratch}/legs_staging/part={i}")
     os.makedirs(source)
     root, ckpt = f"{scratch}/rep", f"{scratch}/rep_ckpt"
     rfm_root, rfm_ckpt = f"{scratch}/rfm", f"{scratch}/rfm_ckpt"
-    for i in range(3):
+    for i in range(n_batches):
         os.rename(f"{scratch}/legs_staging/part={i}", f"{source}/part={i}")
         stream = repurchase_stream.legs_stream(spark, source, max_files_per_trigger=1)
         repurchase_stream.start_repurchase_stream(spark, stream, root, ckpt).awaitTermination()

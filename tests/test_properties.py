@@ -199,3 +199,15 @@ def test_segment_can_be_an_extra_model_feature(spark):
     models, stats = mdl.fit_next_purchase_models(with_segment, extra_categorical=["segment"])
     assert [r["feature"] for r in stats.orderBy("position").collect()][-1] == "segment"
     assert mdl.predict_holdout(models, with_segment).count() == with_segment.where("is_test").count()
+
+
+def test_windowed_history_shuffles_once_and_stays_in_the_jvm(spark, tables_root):
+    import re
+
+    from farelane.sources import read_trip_legs
+
+    df = hist.history_features(read_trip_legs(spark, f"{tables_root}/sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert [e.split("#")[0] for e in exchanges if "_n" not in e] == ["customer"]
+    assert "EvalPython" not in plan

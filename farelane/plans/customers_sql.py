@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``farelane.plans.customers``.
+"""Expected-result SQL (DuckDB dialect) for the jobs in ``farelane.plans.customers``.
 
 Each constant states what one job returns over the views ``customer_profiles``
 and ``segment_names``.  Quantiles are DuckDB's exact ``quantile_cont``.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``farelane.plans.legs``.
+"""Expected-result SQL (DuckDB dialect) for the jobs in ``farelane.plans.legs``.
 
 Each constant states what one job returns over a view ``trip_legs`` (and
 ``customer_profiles`` where named), written independently of the Spark plan:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``farelane.plans.purchases``.
+"""Expected-result SQL (DuckDB dialect) for the jobs in ``farelane.plans.purchases``.
 
 Each constant states what one job returns over a view ``ticket_purchases``.
 """

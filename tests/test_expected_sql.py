@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables.
+"""Every job with expected-result SQL returns the same rows as DuckDB over the same tables.
 
 Run on the smallest scale and on the table copy with nulls, repeated rows and
 repeated keys.
@@ -85,7 +85,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, tables_root, folder, name):
+def test_job_matches_expected_sql(spark, tables_root, folder, name):
     job, sql = CASES[name]
     data_dir = f"{tables_root}/{folder}"
     problems = compare(job(spark, data_dir), duckdb_rows(data_dir, sql))
@@ -93,7 +93,7 @@ def test_job_matches_reference_sql(spark, tables_root, folder, name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_spread_history_matches_reference_sql(spark, tables_root, folder):
+def test_spread_history_matches_expected_sql(spark, tables_root, folder):
     """Long histories spread over many tasks give the same rows as the per-customer windows."""
     from farelane.operators import history as hist
     from farelane.sources import read_trip_legs

@@ -53,7 +53,7 @@ def repurchase_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.segment_medians(profiles(spark, data_dir)).drop("n_customers")
+    return prof.segment_medians(profiles(spark, data_dir)).drop("n_customers").orderBy("pos")
 
 
 def approx_segment_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     top = counts.orderBy(F.desc("n"), F.asc("customer")).limit(k)
     # At most k rows: numbering them in one task is bounded.
     w = Window.orderBy(F.desc("n"), F.asc("customer"))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "customer", "n")
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "customer", "n").orderBy("rank")
 
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "valor_passagem",
         "valor_trecho",
         "leg",
-    )
+    ).orderBy("pos")
 
 
 # --- per-leg features ----------------------------------------------------------------
@@ -190,7 +190,7 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hist.top_routes(history(spark, data_dir))
+    return hist.top_routes(history(spark, data_dir)).orderBy("rank")
 
 
 def keep_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:

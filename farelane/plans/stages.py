@@ -16,6 +16,7 @@ unfinished stage and leaves finished outputs untouched.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,8 +121,13 @@ def profile_stage(spark: SparkSession, layout: RunLayout) -> None:
     write_table(prof.segment_density(customers), layout.path("charts/density"))
 
 
-def run_all(spark: SparkSession, purchases_path: str, output_dir: str) -> RunLayout:
-    """Run the four stages, skipping those already completed in ``output_dir``."""
+def run_all(spark: SparkSession, purchases_path: str, output_dir: str, parallel: bool = True) -> RunLayout:
+    """Run the four stages, skipping those already completed in ``output_dir``.
+
+    Stages two to four read only stage one's outputs, so once it is done they
+    run side by side (their Spark jobs share the cluster); each marks itself
+    done when its outputs are written.
+    """
     layout = RunLayout(output_dir)
     if not stage_done(spark, layout, "prepare"):
         # Fail on a bad export before touching any output.
@@ -133,10 +139,19 @@ def run_all(spark: SparkSession, purchases_path: str, output_dir: str) -> RunLay
         "next_purchase": next_purchase_stage,
         "profile": profile_stage,
     }
-    for name, step in steps.items():
-        if not stage_done(spark, layout, name):
-            step(spark, layout)
-            mark_done(spark, layout, name)
+    pending = [(name, step) for name, step in steps.items() if not stage_done(spark, layout, name)]
+
+    def run(name: str, step) -> None:
+        step(spark, layout)
+        mark_done(spark, layout, name)
+
+    if parallel and len(pending) > 1:
+        with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+            for future in [pool.submit(run, name, step) for name, step in pending]:
+                future.result()
+    else:
+        for name, step in pending:
+            run(name, step)
     return layout
 
 

@@ -211,3 +211,25 @@ def test_windowed_history_shuffles_once_and_stays_in_the_jvm(spark, tables_root)
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert [e.split("#")[0] for e in exchanges if "_n" not in e] == ["customer"]
     assert "EvalPython" not in plan
+
+
+def test_kmeans_assignments_are_nearest_to_their_cluster_means(spark, tables_root):
+    from farelane.plans import customers as customer_jobs
+
+    customers = customer_jobs.profiles(spark, f"{tables_root}/sf0.01")
+    result = seg.kmeans_segments(customers, starts=3)
+    features = ["recency", "frequency", "monetary", "mean_ticket", "n_destinations", "n_carriers"]
+    inliers = seg.flag_outliers(customers).where(~F.col("is_outlier"))
+    scaled = result.scaling.scale(inliers, features).join(result.segments, "customer")
+    rows = scaled.collect()
+    flagged = {r["customer"] for r in seg.iqr_outliers(customers).where("is_outlier").collect()}
+    segments = {r["customer"]: r["segment"] for r in result.segments.collect()}
+    assert {c for c, s in segments.items() if s == "outliers"} == flagged
+    labels = sorted({r["segment"] for r in rows})
+    assert labels == ["cluster_1", "cluster_2", "cluster_3", "cluster_4"]
+    points = np.array([[r[f] for f in features] for r in rows])
+    assigned = np.array([labels.index(r["segment"]) for r in rows])
+    means = np.array([points[assigned == k].mean(axis=0) for k in range(len(labels))])
+    dist = ((points[:, None, :] - means[None, :, :]) ** 2).sum(axis=2)
+    own = dist[np.arange(len(points)), assigned]
+    assert np.all(own <= dist.min(axis=1) + 1e-9)

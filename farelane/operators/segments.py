@@ -62,18 +62,18 @@ def _fences_row(quartiles: DataFrame, features: Sequence[str], k: float) -> Data
     return quartiles.agg(*aggs)
 
 
-def flag_outliers(
-    customers: DataFrame,
-    features: Sequence[str] = CLUSTER_FEATURES,
-    k: float = FENCE_K,
-    approx: bool = False,
-) -> DataFrame:
+def fit_fences(
+    customers: DataFrame, features: Sequence[str] = CLUSTER_FEATURES, k: float = FENCE_K, approx: bool = False
+) -> dict[str, tuple[float | None, float | None]]:
+    """Lower and upper fence of each feature (one row of 2 x len(features) numbers)."""
+    row = _fences_row(quartile_table(customers, features, approx), features, k).first()
+    return {f: (row[f"_lo_{f}"], row[f"_hi_{f}"]) for f in features}
+
+
+def apply_fences(customers: DataFrame, fences: dict[str, tuple[float | None, float | None]]) -> DataFrame:
     """Add ``is_outlier``: any feature strictly outside its fences (NULL and NaN never flag)."""
-    # One row of 2 x len(features) numbers comes back to the driver as literals.
-    fences = _fences_row(quartile_table(customers, features, approx), features, k).first()
     flag = F.lit(False)
-    for f in features:
-        lo, hi = fences[f"_lo_{f}"], fences[f"_hi_{f}"]
+    for f, (lo, hi) in fences.items():
         if lo is None or hi is None:
             continue
         v = _clean(f)
@@ -81,6 +81,16 @@ def flag_outliers(
     return customers.withColumn("is_outlier", flag)
 
 
+def flag_outliers(
+    customers: DataFrame,
+    features: Sequence[str] = CLUSTER_FEATURES,
+    k: float = FENCE_K,
+    approx: bool = False,
+) -> DataFrame:
+    """Add ``is_outlier``: any feature strictly outside its fences (NULL and NaN never flag)."""
+    return apply_fences(customers, fit_fences(customers, features, k, approx))
+
+
 def iqr_outliers(
     customers: DataFrame,
     features: Sequence[str] = CLUSTER_FEATURES,
@@ -137,24 +147,69 @@ def robust_scale(
 
 @dataclass
 class Segmentation:
-    """The outcome of ``kmeans_segments``: labels plus what is needed to reuse the fit."""
+    """The outcome of ``kmeans_segments``: labels plus what is needed to reuse the fit.
+
+    ``fences``, ``scaling`` and ``centers`` label new customers the same way
+    (``assign``); ``save`` and ``load`` keep them as small Parquet tables.
+    """
 
     segments: DataFrame
     model: KMeansModel | None
     scaling: ScalingStats | None
     cost: float | None
     centers: list[list[float]] = field(default_factory=list)
+    fences: dict[str, tuple[float | None, float | None]] = field(default_factory=dict)
+    features: list[str] = field(default_factory=lambda: list(CLUSTER_FEATURES))
+
+    def assign(self, customers: DataFrame) -> DataFrame:
+        """``customer, segment`` for any customers, with the stored fences, scaling and centres."""
+        flagged = apply_fences(customers, self.fences)
+        outliers = flagged.where(F.col("is_outlier")).select("customer", F.lit(OUTLIER_SEGMENT).alias("segment"))
+        inliers = flagged.where(~F.col("is_outlier"))
+        if not self.centers or self.scaling is None:
+            return outliers
+        scaled = self.scaling.scale(inliers, self.features)
+        labelled = scaled.select(
+            "customer",
+            F.concat(F.lit("cluster_"), (_assign(scaled, self.centers, self.features) + 1).cast("string")).alias("segment"),
+        )
+        return labelled.unionByName(outliers)
 
     def save(self, path: str) -> None:
-        """Save the k-means model and the scaling statistics under ``path``."""
+        """Save the k-means model, centres, fences and scaling statistics under ``path``."""
+        spark = self.segments.sparkSession
         if self.model is not None:
             self.model.write().overwrite().save(f"{path}/kmeans")
-        if self.scaling is not None:
-            spark = self.segments.sparkSession
-            rows = [(f, self.scaling.median.get(f), self.scaling.iqr.get(f)) for f in self.scaling.median]
-            spark.createDataFrame(rows, "feature string, median double, iqr double").write.mode(
-                "overwrite"
-            ).parquet(f"{path}/scaling")
+        rows = [
+            (
+                i,
+                f,
+                (self.scaling.median.get(f) if self.scaling else None),
+                (self.scaling.iqr.get(f) if self.scaling else None),
+                self.fences.get(f, (None, None))[0],
+                self.fences.get(f, (None, None))[1],
+            )
+            for i, f in enumerate(self.features)
+        ]
+        schema = "position int, feature string, median double, iqr double, lower double, upper double"
+        spark.createDataFrame(rows, schema).write.mode(
+            "overwrite"
+        ).parquet(f"{path}/scaling")
+        centers = [(i, [float(x) for x in c]) for i, c in enumerate(self.centers)]
+        spark.createDataFrame(centers, "cluster int, center array<double>").write.mode("overwrite").parquet(
+            f"{path}/centers"
+        )
+
+    @classmethod
+    def load(cls, spark, path: str) -> Segmentation:
+        """A segmentation saved by ``save`` (its labels are not stored; use ``assign``)."""
+        stats = spark.read.parquet(f"{path}/scaling").orderBy("position").collect()
+        features = [r["feature"] for r in stats]
+        scaling = ScalingStats({r["feature"]: r["median"] for r in stats}, {r["feature"]: r["iqr"] for r in stats})
+        fences = {r["feature"]: (r["lower"], r["upper"]) for r in stats}
+        centers = [list(r["center"]) for r in spark.read.parquet(f"{path}/centers").orderBy("cluster").collect()]
+        empty = spark.createDataFrame([], "customer string, segment string")
+        return cls(empty, None, scaling, None, centers, fences, features)
 
 
 def _assign(points: DataFrame, centers: list[list[float]], features: Sequence[str]) -> Column:
@@ -208,7 +263,8 @@ def kmeans_segments(
     # (callers passing an already materialised table can skip this).
     if checkpoint_input:
         customers = customers.checkpoint(eager=True)
-    flagged = flag_outliers(customers, features, fence_k)
+    fences = fit_fences(customers, features, fence_k)
+    flagged = apply_fences(customers, fences)
     inliers = flagged.where(~F.col("is_outlier"))
     outliers = flagged.where(F.col("is_outlier")).select(
         "customer", F.lit(OUTLIER_SEGMENT).alias("segment")
@@ -220,7 +276,7 @@ def kmeans_segments(
     points = assembler.transform(scaled).repartition(partitions_for(n_points)).cache()
     if n_points == 0:
         points.unpersist()
-        return Segmentation(outliers, None, stats, None)
+        return Segmentation(outliers, None, stats, None, [], fences, list(features))
 
     def fit(s: int) -> KMeansModel:
         return KMeans(k=k, seed=s, maxIter=max_iter, featuresCol="features").fit(points)
@@ -235,7 +291,7 @@ def kmeans_segments(
     )
     points.unpersist()
     return Segmentation(
-        labelled.unionByName(outliers), best, stats, best.summary.trainingCost, centers
+        labelled.unionByName(outliers), best, stats, best.summary.trainingCost, centers, fences, list(features)
     )
 
 

@@ -233,3 +233,13 @@ def test_kmeans_assignments_are_nearest_to_their_cluster_means(spark, tables_roo
     dist = ((points[:, None, :] - means[None, :, :]) ** 2).sum(axis=2)
     own = dist[np.arange(len(points)), assigned]
     assert np.all(own <= dist.min(axis=1) + 1e-9)
+
+
+def test_saved_segmentation_labels_customers_the_same_way(spark, scratch):
+    customers = _planted_customers(spark)
+    result = seg.kmeans_segments(customers, starts=3)
+    result.save(f"{scratch}/segmentation")
+    reloaded = seg.Segmentation.load(spark, f"{scratch}/segmentation")
+    again = {r["customer"]: r["segment"] for r in reloaded.assign(customers).collect()}
+    original = {r["customer"]: r["segment"] for r in result.segments.collect()}
+    assert again == original

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from farelane.columns import LEG_COLUMNS, PSEUDONYM_ORDER, UNKNOWN_CARRIERS, UNKNOWN_CUSTOMER, UNKNOWN_PLACE
 from farelane.operators.ranking import number_rows
+from farelane.session import checkpointed
 
 
 class Dictionaries(NamedTuple):
@@ -129,6 +130,6 @@ def pseudonymize(legs: DataFrame) -> tuple[DataFrame, Dictionaries]:
     The three dictionaries and their application each read the legs, so the
     legs are checkpointed once rather than derived from the export four times.
     """
-    legs = legs.checkpoint(eager=True)
+    legs = legs.transform(checkpointed)
     dicts = build_dictionaries(legs)
     return apply_dictionaries(legs, dicts), dicts

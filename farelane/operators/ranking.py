@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.session import require_checkpoint_dir, shuffle_partitions
+from farelane.session import checkpointed, shuffle_partitions
 
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -45,7 +45,6 @@ def number_rows(
     checkpoint folder so that numbering is stable if tasks are re-run.
     """
     spark = df.sparkSession
-    require_checkpoint_dir(spark)
     n_parts = partitions or shuffle_partitions(spark)
     group = list(group)
     keys = [F.col(c).asc_nulls_first() for c in [*group, *order]]
@@ -53,7 +52,7 @@ def number_rows(
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .transform(checkpointed)
         .withColumn("_pid", F.shiftright(F.col("_mid"), _PARTITION_SHIFT))
     )
     stats = ordered.groupBy("_pid", *group).agg(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from farelane.columns import CLUSTER_FEATURES, NUMERIC_CUSTOMER_COLUMNS
 from farelane.functions import finite_or_zero
 from farelane.operators.ranking import approx_quantiles_wide, exact_quantiles_wide
-from farelane.session import partitions_for
+from farelane.session import checkpointed, partitions_for
 
 FENCE_K = 1.5
 N_CLUSTERS = 4
@@ -262,7 +262,7 @@ def kmeans_segments(
     # Fences, scaling and the fits each read the customers; cut the lineage once
     # (callers passing an already materialised table can skip this).
     if checkpoint_input:
-        customers = customers.checkpoint(eager=True)
+        customers = customers.transform(checkpointed)
     fences = fit_fences(customers, features, fence_k)
     flagged = apply_fences(customers, fences)
     inliers = flagged.where(~F.col("is_outlier"))

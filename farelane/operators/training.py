@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farelane.columns import MODEL_CATEGORICAL_FEATURES, MODEL_FEATURES, MODEL_NUMERIC_FEATURES
 from farelane.functions import finite_or_zero, md5_key
 from farelane.operators.ranking import number_rows
+from farelane.session import checkpointed
 
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
@@ -25,7 +26,7 @@ def stratified_split(
     one large class is split over many tasks.  The rows are checkpointed once,
     since the ranking and the class sizes each read them.
     """
-    rows = rows.checkpoint(eager=True)
+    rows = rows.transform(checkpointed)
     hashed = rows.withColumn("_h", md5_key(seed, "purchase_id", "leg"))
     ranked = number_rows(hashed, ["_h", "customer", "ts", "seq"], [target], "_r")
     sizes = rows.groupBy(target).agg(F.count(F.lit(1)).alias("_class_n"))

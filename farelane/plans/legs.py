@@ -19,7 +19,7 @@ from farelane.operators import prepare as prep
 from farelane.operators import sampling as smp
 from farelane.operators import training as trn
 from farelane.operators.ranking import number_rows
-from farelane.session import scratch_path
+from farelane.session import checkpointed, scratch_path
 from farelane.sources import read_customer_profiles, read_trip_legs
 
 KEY = ["purchase_id", "leg", "customer", "ts"]
@@ -268,14 +268,14 @@ def fit_days_to_next(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with two or more legs scored by the fitted models."""
-    history_rows = history(spark, data_dir).checkpoint(eager=True)
+    history_rows = history(spark, data_dir).transform(checkpointed)
     _, models, _ = _fitted(spark, data_dir, history_rows=history_rows)
     return mdl.score_customers(models, hist.customer_snapshot(history_rows))
 
 
 def score_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the ten customers with the most legs (those with two or more legs)."""
-    history_rows = history(spark, data_dir).checkpoint(eager=True)
+    history_rows = history(spark, data_dir).transform(checkpointed)
     _, models, _ = _fitted(spark, data_dir, history_rows=history_rows)
     snapshot = hist.customer_snapshot(history_rows)
     top = top_customers(spark, data_dir).select("customer")

@@ -16,6 +16,7 @@ from farelane.operators import profiles as prof
 from farelane.operators import pseudonyms as pseudo
 from farelane.operators import segments as seg
 from farelane.sources import read_purchases, table_path
+from farelane.session import checkpointed
 
 PURCHASES = "ticket_purchases"
 
@@ -120,7 +121,7 @@ def prepare_and_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one end to end: pseudonymized customers with features and k-means segments."""
     legs, _ = pseudo.pseudonymize(raw_legs(spark, data_dir))
     # The pseudonymized legs feed a ranking that reads its input twice: materialise them once.
-    features = cust.customer_features(legs.checkpoint(eager=True)).checkpoint(eager=True)
+    features = cust.customer_features(legs.transform(checkpointed)).transform(checkpointed)
     segmentation = seg.kmeans_segments(features, checkpoint_input=False)
     return features.join(segmentation.segments, "customer", "inner").select(*CUSTOMER_FEATURE_COLUMNS, "segment")
 
@@ -132,7 +133,7 @@ def repurchase_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment profile of raw-purchase customers with deterministic stand-in segments."""
-    features = cust.customer_features(raw_legs(spark, data_dir)).checkpoint(eager=True)
+    features = cust.customer_features(raw_legs(spark, data_dir)).transform(checkpointed)
     outliers = seg.iqr_outliers(features)
     segmented = prof.stand_in_segments(features, outliers)
     return prof.segment_profile(segmented)

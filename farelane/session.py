@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -42,41 +43,36 @@ def build_session(
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster is configured with, if any."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder that cuts lineage, set on the session's context when it has none yet.
+
+    This is ``spark.checkpoint.dir`` where the cluster names one, else a folder
+    in the warehouse, which executors share too.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir", f"{warehouse}/farelane-checkpoints"))
+    return context.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder; set ``fallback`` only when none is configured."""
-    current = checkpoint_dir(spark)
-    if current:
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    if not context.getCheckpointDir() and not context.getConf().get("spark.checkpoint.dir", None):
+        context.setCheckpointDir(fallback)
+    return checkpoint_dir(spark)
 
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder, or a clear error when the session has none."""
-    current = checkpoint_dir(spark)
-    if not current:
-        raise RuntimeError(
-            "No checkpoint folder is configured: set spark.checkpoint.dir to a shared "
-            "folder (or call SparkContext.setCheckpointDir) before running this job."
-        )
-    return current
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder, without its lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder, for written intermediate tables."""
-    base = require_checkpoint_dir(spark).rstrip("/")
+    base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/farelane-{name}-{uuid.uuid4().hex}"
 
 

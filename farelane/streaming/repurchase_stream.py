@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from farelane.columns import EXPORT_LEGS_SCHEMA
 from farelane.functions import whole_days
 from farelane.operators.customers import repurchase_flags
-from farelane.session import scratch_path
+from farelane.session import checkpointed, scratch_path
 from farelane.sources.tables import legs_from_export, path_exists
 
 
@@ -127,7 +127,7 @@ def start_repurchase_stream(
             F.max("ts").alias("last_ts"),
             F.count(F.lit(1)).alias("n"),
             F.sum(_clean_value()).alias("value_sum"),
-        ).checkpoint(eager=True)
+        ).transform(checkpointed)
         touched = new_days.select("customer").distinct()
 
         previous_days = _versions_before(spark, days_log, batch_id)

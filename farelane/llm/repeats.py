@@ -13,6 +13,10 @@ search takes three steps, each a shuffle of packed arrays:
    The names are sorted and equal neighbours compared, which settles each run.
 3. *Cover.*  The units under repeated runs are marked in every text.
 
+Where only earlier texts count, a step before the second one names longer runs at
+the surviving samples.  If an earlier text holds such a run, it holds every shorter
+one inside and speaks for them, so a copy's inner positions need no names of their own.
+
 Texts are dealt into blocks of about two megabytes by a hash of their id.  All
 steps read the same shuffle of the texts.  A block sends each name once however
 often it holds it, so a passage that stands in a third of all rows adds one entry
@@ -44,7 +48,10 @@ COVERS = {
 #: Names that one task sorts at a time.
 BUCKET_NAMES = 4_000_000
 
-_TO_BUCKETS = "bucket int, block long, step int, names binary, ids binary"
+#: The steps that send names: short runs, long runs at the samples, and whole runs.
+SHORT, LONG, WHOLE = 1, 2, 3
+
+_TO_BUCKETS = "bucket int, block long, step int, names binary, ids binary, owners binary"
 _TO_BLOCKS = "block long, step int, bucket int, found binary"
 
 
@@ -95,15 +102,29 @@ def _parcels(block: int, step: int, buckets: int, of: np.ndarray, names: np.ndar
     """One row for each bucket that gets names; ``of`` is ascending."""
     edges = np.searchsorted(of, np.arange(buckets + 1))
     used = np.flatnonzero(np.diff(edges))
+    owners: list[bytes | None] = [None] * len(used)
+    table = None
+    if ids is not None:
+        known, place = np.unique(ids, return_inverse=True)
+        table = known.tobytes()
+        place = place.astype(np.uint16 if len(known) <= 2**16 else np.uint32)
+        owners = [place[edges[b] : edges[b + 1]].tobytes() for b in used]
     return pa.table({
         "bucket": pa.array(used, pa.int32()),
         "block": pa.array(np.full(len(used), block), pa.int64()),
         "step": pa.array(np.full(len(used), step), pa.int32()),
         "names": pa.array([names[edges[b] : edges[b + 1]].tobytes() for b in used], pa.binary()),
-        "ids": pa.array([None if ids is None else ids[edges[b] : edges[b + 1]].tobytes() for b in used], pa.binary()),
+        "ids": pa.array([table] * len(used), pa.binary()),
+        "owners": pa.array(owners, pa.binary()),
     })
 
 
+def _ids_of(names: bytes, ids: bytes, owners: bytes) -> np.ndarray:
+    """The id that goes with each name of a parcel."""
+    kind = np.uint16 if len(owners) * 4 == len(names) else np.uint32
+    return np.frombuffer(ids, np.int64)[np.frombuffer(owners, kind)]
+
+
 def _answers(replies: pa.Table, step: int, of: np.ndarray, buckets: int) -> np.ndarray:
     """The bits that came back, in the order in which the names were sent."""
     found = np.zeros(len(of), bool)
@@ -119,11 +140,11 @@ def _shared_names(step: int, earlier: bool) -> Callable[[pa.Table], pa.Table]:
     """For each block's names: whether another block sent them too, or with ``earlier`` sent them with a smaller id."""
 
     def settle(parcels: pa.Table) -> pa.Table:
-        kind = np.uint32 if step == 1 else np.uint64
+        kind = np.uint32 if step == SHORT else np.uint64
         sent = [np.frombuffer(x, kind) for x in parcels["names"].to_pylist()]
         names = np.concatenate(sent)
         if earlier:
-            ids = np.concatenate([np.frombuffer(x, np.int64) for x in parcels["ids"].to_pylist()])
+            ids = np.concatenate([_ids_of(*x) for x in zip(*(parcels[c].to_pylist() for c in ("names", "ids", "owners")), strict=True)])
             _, place, _, least = _sorted_names(names, ids)
             found = least[place] < ids
         else:
@@ -163,8 +184,8 @@ def repeated_runs(
     in units), ``kept`` (binary: bytes left, or words left joined by one space)
     and the columns named in ``carry`` as struct ``row``.
     """
-    short = length - period + 1
-    if short < 1:
+    longer = length + period - 1
+    if period > length:
         raise ValueError(f"the cover's period {period} must not exceed the length {length}")
     named = docs.select(
         (docs[id_col] if isinstance(id_col, str) else id_col).cast("long").alias("id"),
@@ -182,38 +203,63 @@ def repeated_runs(
     def sample(key: tuple, texts: pa.Table) -> pa.Table:
         _, _, units, rows, _ = _units(texts, words)
         names = ta.distinct(_samples(ta.running_sums(units), rows, length, period, sampled)[1])
-        of = names >> np.uint64(32)
-        return _parcels(key[0].as_py(), 1, sampled, of, names.astype(np.uint32), None)
+        return _parcels(key[0].as_py(), SHORT, sampled, names >> np.uint64(32), names.astype(np.uint32), None)
 
-    def candidates(texts: pa.Table, replies: pa.Table, units: np.ndarray, rows: np.ndarray) -> tuple:
-        """Positions whose run may be repeated, and the distinct names of their runs in the order sent."""
-        sums = ta.running_sums(units)
+    def row_ids(texts: pa.Table, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The id of each position's row."""
+        ids = texts["id"].combine_chunks().fill_null(2**63 - 1).to_numpy(zero_copy_only=False)
+        return ids[np.searchsorted(rows, at, side="right") - 1]
+
+    def repeated_samples(sums: np.ndarray, rows: np.ndarray, replies: pa.Table) -> np.ndarray:
+        """Sampled positions whose short run is repeated."""
         at, short_names = _samples(sums, rows, length, period, sampled)
         names, place, counts, _ = _sorted_names(short_names, None)
-        again = (counts > 1) | _answers(replies, 1, names >> np.uint64(32), sampled)
-        at = at[again[place]]
+        return at[((counts > 1) | _answers(replies, SHORT, names >> np.uint64(32), sampled))[place]]
+
+    def long_runs(texts: pa.Table, sums: np.ndarray, rows: np.ndarray, at: np.ndarray) -> tuple:
+        """Those samples that have a long run, the run's distinct names and who holds them."""
+        at = at[at + longer <= rows[np.searchsorted(rows, at, side="right")]]
+        ids = row_ids(texts, rows, at)
+        return at, ids, *_sorted_names(ta.run_hashes(sums, at, at + longer), ids)
+
+    def spoken_for(texts: pa.Table, sums: np.ndarray, rows: np.ndarray, at: np.ndarray, replies: pa.Table) -> np.ndarray:
+        """Positions whose whole run lies in a long run that an earlier text holds."""
+        at, ids, names, place, _, least = long_runs(texts, sums, rows, at)
+        found = _answers(replies, LONG, _bucket_of(names, merged), merged)[place] | (least[place] < ids)
+        return ta.covered(at[found], longer - length + 1, len(sums) - 1)
+
+    def whole_runs(texts: pa.Table, replies: pa.Table, sums: np.ndarray, rows: np.ndarray) -> tuple:
+        """Positions known to be repeated, those that may be, and the names of the latter's runs in the order sent."""
+        at = repeated_samples(sums, rows, replies)
         begin = np.maximum(at - period + 1, rows[np.searchsorted(rows, at, side="right") - 1])
-        near = ta.covered(begin, at + 1 - begin, len(units))
+        near = ta.covered(begin, at + 1 - begin, len(sums) - 1)
+        known = np.zeros(0, np.int64)
+        if earlier_only:
+            spoken = spoken_for(texts, sums, rows, at, replies)
+            near &= ~spoken
+            known = np.flatnonzero(spoken)
         at = np.flatnonzero(near)
         at = at[at + length <= rows[np.searchsorted(rows, at, side="right")]]
-        runs = ta.run_hashes(sums, at, at + length)
-        ids = None
-        if earlier_only:
-            of_row = texts["id"].combine_chunks().fill_null(2**63 - 1).to_numpy(zero_copy_only=False)
-            ids = of_row[np.searchsorted(rows, at, side="right") - 1]
-        return at, ids, *_sorted_names(runs, ids)
+        ids = row_ids(texts, rows, at) if earlier_only else None
+        return known, at, ids, *_sorted_names(ta.run_hashes(sums, at, at + length), ids)
+
+    def name_long(key: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
+        _, _, units, rows, _ = _units(texts, words)
+        sums = ta.running_sums(units)
+        _, _, names, _, _, least = long_runs(texts, sums, rows, repeated_samples(sums, rows, replies))
+        return _parcels(key[0].as_py(), LONG, merged, _bucket_of(names, merged), names, least)
 
-    def merge(key: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
+    def name_whole(key: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
         _, _, units, rows, _ = _units(texts, words)
-        _, _, names, _, _, least = candidates(texts, replies, units, rows)
-        return _parcels(key[0].as_py(), 2, merged, _bucket_of(names, merged), names, least)
+        _, _, _, names, _, _, least = whole_runs(texts, replies, ta.running_sums(units), rows)
+        return _parcels(key[0].as_py(), WHOLE, merged, _bucket_of(names, merged), names, least)
 
     def cover(key: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
         data, starts, units, rows, found = _units(texts, words)
-        at, ids, names, place, counts, least = candidates(texts, replies, units, rows)
-        again = _answers(replies, 2, _bucket_of(names, merged), merged)[place]
+        known, at, ids, names, place, counts, least = whole_runs(texts, replies, ta.running_sums(units), rows)
+        again = _answers(replies, WHOLE, _bucket_of(names, merged), merged)[place]
         again |= least[place] < ids if earlier_only else counts[place] > 1
-        gone = ta.covered(at[again], length, len(units))
+        gone = ta.covered(np.concatenate([known, at[again]]), length, len(units))
         first, last, of_row = ta.spans(gone, rows)
         row_start = np.repeat(rows[:-1], np.diff(of_row))
         first, last = first - row_start, last - row_start
@@ -229,14 +275,20 @@ def repeated_runs(
         }
         return pa.table(out | ({"row": texts["row"]} if carry else {}))
 
-    ids_sent = texts.groupBy("block").applyInArrow(sample, _TO_BUCKETS)
-    shared = ids_sent.groupBy("bucket").applyInArrow(_shared_names(1, False), _TO_BLOCKS)
-    runs_sent = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(merge, _TO_BUCKETS)
-    repeated = runs_sent.groupBy("bucket").applyInArrow(_shared_names(2, earlier_only), _TO_BLOCKS)
+    def ask(replies: DataFrame, step: int, name: Callable) -> DataFrame:
+        """The earlier replies, and those on the names that ``name`` sends with their help."""
+        sent = texts.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(name, _TO_BUCKETS)
+        return replies.union(sent.groupBy("bucket").applyInArrow(_shared_names(step, earlier_only), _TO_BLOCKS))
+
+    sent = texts.groupBy("block").applyInArrow(sample, _TO_BUCKETS)
+    replies = sent.groupBy("bucket").applyInArrow(_shared_names(SHORT, False), _TO_BLOCKS)
+    if earlier_only:
+        replies = ask(replies, LONG, name_long)
+    replies = ask(replies, WHOLE, name_whole)
     out = "id long, n_units long, removed array<struct<start: long, end: long>>, kept binary"
     if carry:
         out += f", row {texts.schema['row'].dataType.simpleString()}"
-    return texts.groupBy("block").cogroup(shared.union(repeated).groupBy("block")).applyInArrow(cover, out)
+    return texts.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(cover, out)
 
 
 def _join_words(data: np.ndarray, found: ta.Words, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -45,6 +45,9 @@ COVERS = {
     73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
 }
 
+#: Bits of a short run's name within its bucket.  Chance matches only cost later steps a little work.
+SHORT_BITS = 28
+
 #: Names that one task sorts at a time.
 BUCKET_NAMES = 4_000_000
 
@@ -69,7 +72,7 @@ def _bucket_of(names: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _samples(sums: np.ndarray, rows: np.ndarray, length: int, period: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sampled positions, and their short runs' names: the bucket in the upper half, 32 bits of the hash in the lower."""
+    """Sampled positions, and their short runs' names: the bucket in the upper half, a few bits of the hash in the lower."""
     short = length - period + 1
     chosen = np.zeros(period, bool)
     chosen[list(COVERS[period])] = True
@@ -81,7 +84,7 @@ def _samples(sums: np.ndarray, rows: np.ndarray, length: int, period: int, bucke
             keep[a : b - short + 1] = pattern[: b - a - short + 1]
     at = np.flatnonzero(keep)
     names = ta.run_hashes(sums, at, at + short)
-    return at, (_bucket_of(names, buckets) << np.uint64(32)) | (names & np.uint64(0xFFFFFFFF))
+    return at, (_bucket_of(names, buckets) << np.uint64(32)) | (names & np.uint64(2**SHORT_BITS - 1))
 
 
 def _sorted_names(names: np.ndarray, ids: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]:
@@ -106,25 +109,19 @@ def _parcels(block: int, step: int, buckets: int, of: np.ndarray, names: np.ndar
     table = None
     if ids is not None:
         known, place = np.unique(ids, return_inverse=True)
-        table = known.tobytes()
-        place = place.astype(np.uint16 if len(known) <= 2**16 else np.uint32)
-        owners = [place[edges[b] : edges[b + 1]].tobytes() for b in used]
+        table = ta.pack(known.view(np.uint64))
+        place = place.astype(np.uint32)
+        owners = [ta.pack(place[edges[b] : edges[b + 1]]) for b in used]
     return pa.table({
         "bucket": pa.array(used, pa.int32()),
         "block": pa.array(np.full(len(used), block), pa.int64()),
         "step": pa.array(np.full(len(used), step), pa.int32()),
-        "names": pa.array([names[edges[b] : edges[b + 1]].tobytes() for b in used], pa.binary()),
+        "names": pa.array([ta.pack(names[edges[b] : edges[b + 1]]) for b in used], pa.binary()),
         "ids": pa.array([table] * len(used), pa.binary()),
         "owners": pa.array(owners, pa.binary()),
     })
 
 
-def _ids_of(names: bytes, ids: bytes, owners: bytes) -> np.ndarray:
-    """The id that goes with each name of a parcel."""
-    kind = np.uint16 if len(owners) * 4 == len(names) else np.uint32
-    return np.frombuffer(ids, np.int64)[np.frombuffer(owners, kind)]
-
-
 def _answers(replies: pa.Table, step: int, of: np.ndarray, buckets: int) -> np.ndarray:
     """The bits that came back, in the order in which the names were sent."""
     found = np.zeros(len(of), bool)
@@ -141,10 +138,11 @@ def _shared_names(step: int, earlier: bool) -> Callable[[pa.Table], pa.Table]:
 
     def settle(parcels: pa.Table) -> pa.Table:
         kind = np.uint32 if step == SHORT else np.uint64
-        sent = [np.frombuffer(x, kind) for x in parcels["names"].to_pylist()]
+        sent = [ta.unpack(x, kind) for x in parcels["names"].to_pylist()]
         names = np.concatenate(sent)
         if earlier:
-            ids = np.concatenate([_ids_of(*x) for x in zip(*(parcels[c].to_pylist() for c in ("names", "ids", "owners")), strict=True)])
+            tables = [ta.unpack(x, np.uint64).view(np.int64) for x in parcels["ids"].to_pylist()]
+            ids = np.concatenate([t[ta.unpack(x, np.uint32)] for t, x in zip(tables, parcels["owners"].to_pylist(), strict=True)])
             _, place, _, least = _sorted_names(names, ids)
             found = least[place] < ids
         else:
@@ -216,9 +214,13 @@ def repeated_runs(
         names, place, counts, _ = _sorted_names(short_names, None)
         return at[((counts > 1) | _answers(replies, SHORT, names >> np.uint64(32), sampled))[place]]
 
-    def long_runs(texts: pa.Table, sums: np.ndarray, rows: np.ndarray, at: np.ndarray) -> tuple:
-        """Those samples that have a long run, the run's distinct names and who holds them."""
-        at = at[at + longer <= rows[np.searchsorted(rows, at, side="right")]]
+    def long_runs(texts: pa.Table, sums: np.ndarray, rows: np.ndarray, samples: np.ndarray) -> tuple:
+        """Those samples that may start a repeated long run, the run's distinct names and who holds them."""
+        at = samples[samples + longer <= rows[np.searchsorted(rows, samples, side="right")]]
+        # A repeated long run holds the next sample of the same residue too, repeated as well.
+        again = np.zeros(len(sums) + period, bool)
+        again[samples] = True
+        at = at[again[at + period]]
         ids = row_ids(texts, rows, at)
         return at, ids, *_sorted_names(ta.run_hashes(sums, at, at + longer), ids)
 

@@ -184,3 +184,17 @@ def binary_array(data: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(
         pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(np.ascontiguousarray(starts, np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
     ).cast(pa.binary())
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Unsigned integers in few bytes: ascending ones take about the logarithm of their mean distance."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    """What :func:`pack` was given, as integers of the same ``kind``."""
+    size, width = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed[8:], size * width, codec="zstd"), np.uint8).reshape(width, size)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)

@@ -25,7 +25,7 @@ a block.  Answers return as one bit for each name sent.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,13 +60,20 @@ _TO_BLOCKS = "block long, step int, bucket int, found binary"
 
 def _units(texts: pa.Table, words: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, ta.Words | None]:
     """Bytes, row starts in bytes, unit hashes, row starts in units, and the words if those are the units."""
-    data, starts = ta.text_bytes(texts["text"])
+    data, starts = ta.squeezed_bytes(texts["text"])
     if not words:
         return data, starts, ta.byte_hashes(data), starts, None
     found = ta.find_words(data, starts, ta.NOT_SPACE)
     return data, starts, found.hashes, found.rows, found
 
 
+def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts are shuffled once and read by every step, so they travel compressed."""
+    for batch in batches:
+        at = batch.schema.get_field_index("text")
+        yield batch.set_column(at, "text", ta.squeeze_text(batch.column(at)))
+
+
 def _bucket_of(names: np.ndarray, buckets: int) -> np.ndarray:
     return ((names >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
 
@@ -111,7 +118,7 @@ def _parcels(block: int, step: int, buckets: int, of: np.ndarray, names: np.ndar
         known, place = np.unique(ids, return_inverse=True)
         table = ta.pack(known.view(np.uint64))
         place = place.astype(np.uint32)
-        owners = [ta.pack(place[edges[b] : edges[b + 1]]) for b in used]
+        owners = [ta.pack_small(place[edges[b] : edges[b + 1]]) for b in used]
     return pa.table({
         "bucket": pa.array(used, pa.int32()),
         "block": pa.array(np.full(len(used), block), pa.int64()),
@@ -142,7 +149,7 @@ def _shared_names(step: int, earlier: bool) -> Callable[[pa.Table], pa.Table]:
         names = np.concatenate(sent)
         if earlier:
             tables = [ta.unpack(x, np.uint64).view(np.int64) for x in parcels["ids"].to_pylist()]
-            ids = np.concatenate([t[ta.unpack(x, np.uint32)] for t, x in zip(tables, parcels["owners"].to_pylist(), strict=True)])
+            ids = np.concatenate([t[ta.unpack_small(x, np.uint32)] for t, x in zip(tables, parcels["owners"].to_pylist(), strict=True)])
             _, place, _, least = _sorted_names(names, ids)
             found = least[place] < ids
         else:
@@ -196,7 +203,8 @@ def repeated_runs(
     units = size // 6 if words else size
     sampled = max(spread, int(units * len(COVERS[period]) / period) // BUCKET_NAMES + 1)
     merged = max(spread, units // 4 // BUCKET_NAMES + 1)
-    texts = named.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    parts = "id long, text binary" + (f", row {named.schema['row'].dataType.simpleString()}" if carry else "")
+    texts = named.mapInArrow(_squeeze, parts).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
 
     def sample(key: tuple, texts: pa.Table) -> pa.Table:
         _, _, units, rows, _ = _units(texts, words)

@@ -188,13 +188,42 @@ def binary_array(data: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 def pack(values: np.ndarray) -> bytes:
     """Unsigned integers in few bytes: ascending ones take about the logarithm of their mean distance."""
-    steps = np.diff(values, prepend=values.dtype.type(0))
-    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, values.itemsize).T)
-    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+    return _pack_planes(np.diff(values, prepend=values.dtype.type(0)))
 
 
 def unpack(packed: bytes, kind: type) -> np.ndarray:
     """What :func:`pack` was given, as integers of the same ``kind``."""
+    return np.cumsum(unpack_small(packed, kind), dtype=kind)
+
+
+def pack_small(values: np.ndarray) -> bytes:
+    """Unsigned integers in few bytes where most are small, in any order."""
+    return _pack_planes(values)
+
+
+def _pack_planes(steps: np.ndarray) -> bytes:
+    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, values.itemsize).T)
+    return len(steps).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpack_small(packed: bytes, kind: type) -> np.ndarray:
+    """What :func:`pack_small` was given, as integers of the same ``kind``."""
     size, width = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
     planes = np.frombuffer(pa.decompress(packed[8:], size * width, codec="zstd"), np.uint8).reshape(width, size)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def squeeze_text(texts: pa.Array) -> pa.Array:
+    """Each text compressed by itself; null as empty."""
+    data, starts = text_bytes(texts)
+    view = memoryview(data)
+    sizes = zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)
+    return pa.array([(b - a).to_bytes(8, "little") + pa.compress(view[a:b], codec="zstd", asbytes=True) for a, b in sizes], pa.binary())
+
+
+def squeezed_bytes(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`text_bytes`, for texts from :func:`squeeze_text`."""
+    packed = texts.to_pylist()
+    sizes = [int.from_bytes(x[:8], "little") for x in packed]
+    plain = b"".join([pa.decompress(x[8:], n, codec="zstd", asbytes=True) for x, n in zip(packed, sizes, strict=True)])
+    return np.frombuffer(plain, np.uint8), np.cumsum([0, *sizes], dtype=np.int64)

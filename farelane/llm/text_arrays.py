@@ -202,7 +202,7 @@ def pack_small(values: np.ndarray) -> bytes:
 
 
 def _pack_planes(steps: np.ndarray) -> bytes:
-    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, values.itemsize).T)
+    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, steps.itemsize).T)
     return len(steps).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 

@@ -45,8 +45,8 @@ COVERS = {
     73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
 }
 
-#: Bits of a short run's name within its bucket.  Chance matches only cost later steps a little work.
-SHORT_BITS = 28
+#: Bits of a short run's name within its bucket: one in a thousand matches by chance, which later steps undo.
+SHORT_BITS = 32
 
 #: Names that one task sorts at a time.
 BUCKET_NAMES = 4_000_000

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm.decontamination import find_benchmark_items
+from farelane.llm.language_model import score_texts
 from farelane.llm.licenses import scan_licenses
+from farelane.llm.main_text import extract_main_text
+from farelane.llm.near_duplicates import near_duplicate_classes
 from farelane.llm.packing import pack_documents
 from farelane.llm.quality import apply_quality_rules
 from farelane.llm.substring_dedup import remove_repeated_passages
@@ -107,3 +110,23 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the URL rules, or those of a page's aliases, allow or block each page."""
     pages = _table(spark, data_dir, "pages")
     return judge_urls(pages, URL_RULES, page_links(pages)).withColumnRenamed("id", "page_id")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to, named by its smallest id."""
+    return near_duplicate_classes(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page and its length in code points."""
+    texts = extract_main_text(_table(spark, data_dir, "pages"))
+    return texts.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document under a model that a seventh of them is held out from."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    scored = score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select(
+        F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

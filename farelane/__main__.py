@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.name == "prepare":
         if not args.purchases:
             parser.error("the prepare stage needs --purchases")
+        stages.mark_started(spark, layout, args.name)
         stages.prepare_stage(spark, args.purchases, layout)
     elif args.name == "repurchase":
         stages.repurchase_stage(spark, layout)
@@ -48,7 +49,8 @@ def main(argv: list[str] | None = None) -> int:
         stages.next_purchase_stage(spark, layout)
     else:
         stages.profile_stage(spark, layout)
-    stages.mark_done(spark, layout, args.name)
+    # Without the export's path a following ``run`` cannot tell what this stage came from, and repeats it.
+    stages.mark_done(spark, layout, args.name, stages.input_version(spark, args.purchases) if args.purchases else "")
     return 0
 
 

@@ -2,22 +2,16 @@
 
 All statistics are one ``groupBy(customer)`` with partial aggregation, so a hot
 customer (such as the anonymous buyer) is combined map-side before the
-shuffle.  The gap statistics need consecutive legs; they come from
-``history_gaps``, which numbers each customer's legs with the distributed
-numbering and pairs neighbours with an equi-join on ``(customer, seq)``:
-a hot customer's legs are spread over many tasks instead of one window.
-The full feature table and the repurchase table aggregate the same numbered
-(checkpointed) legs they pair, so their input is read by one pass only.
+shuffle.  Gaps between legs of one day are 0, so the gap statistics need only each
+customer's first and last leg of every day: no customer has more rows than days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.columns import HISTORY_ORDER
 from farelane.functions import month_of, weekday_of, whole_days
-from farelane.operators.ranking import number_rows
 
 REPURCHASE_RULES = {7: 3, 30: 15}  # horizon in days -> largest recency that predicts a purchase
 MIN_REPEAT_FREQUENCY = 2  # customers with at least this many legs are expected to buy again
@@ -28,31 +22,16 @@ def latest_ts(legs: DataFrame) -> Column:
     return legs.select(F.max("ts")).scalar()
 
 
-def numbered_legs(legs: DataFrame) -> DataFrame:
-    """The legs' customer and history-order columns with ``seq`` per customer (checkpointed)."""
-    return number_rows(legs.select("customer", *HISTORY_ORDER), HISTORY_ORDER, ["customer"], "seq")
-
-
-def history_gaps(legs: DataFrame, numbered: DataFrame | None = None) -> DataFrame:
-    """One row per consecutive pair of a customer's legs: ``customer``, ``gap`` in whole days.
-
-    Legs are numbered per customer in history order (time first); leg ``k``
-    is paired with leg ``k + 1`` by an equi-join.  Customers with one leg have
-    no row.
-    """
-    numbered = numbered if numbered is not None else numbered_legs(legs)
-    pairs = numbered.select("customer", "seq", "ts")
-    nxt = pairs.select(
-        F.col("customer").alias("_c"), (F.col("seq") - 1).alias("_s"), F.col("ts").alias("_next_ts")
+def gap_stats(legs: DataFrame) -> DataFrame:
+    """``customer``, ``mean_gap`` (mean of floored gaps) and ``min_gap``; both NULL with fewer than two timed legs."""
+    days = legs.where("ts is not null").groupBy("customer", F.to_date("ts").alias("day")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n")
     )
-    joined = pairs.join(nxt, (pairs["customer"] == nxt["_c"]) & (pairs["seq"] == nxt["_s"]), "inner")
-    return joined.select("customer", whole_days(F.col("ts"), F.col("_next_ts")).alias("gap"))
-
-
-def gap_stats(legs: DataFrame, numbered: DataFrame | None = None) -> DataFrame:
-    """``customer``, ``mean_gap`` (mean of floored gaps) and ``min_gap`` for customers with 2+ legs."""
-    return history_gaps(legs, numbered).groupBy("customer").agg(
-        F.avg("gap").alias("mean_gap"), F.min("gap").alias("min_gap")
+    since_last = whole_days(F.lag("last_ts").over(Window.partitionBy("customer").orderBy("day")), F.col("first_ts"))
+    gaps = days.select("customer", "n", since_last.alias("gap"))
+    return gaps.groupBy("customer").agg(
+        (F.coalesce(F.sum("gap"), F.lit(0)) / F.nullif(F.sum("n") - 1, F.lit(0))).alias("mean_gap"),
+        F.least(F.min("gap"), F.min(F.when(F.col("n") > 1, F.lit(0)))).cast("long").alias("min_gap"),
     )
 
 
@@ -125,10 +104,9 @@ def customer_features(legs: DataFrame) -> DataFrame:
     ``customer, recency, frequency, monetary, mean_ticket, std_ticket,
     mean_gap, n_destinations, n_carriers, n_months, n_weekdays``.
     """
-    numbered = numbered_legs(legs)
-    anchor = latest_ts(numbered)
-    agg = numbered.groupBy("customer").agg(*_value_stats(), *_diversity())
-    with_gaps = agg.join(gap_stats(legs, numbered).select("customer", "mean_gap"), "customer", "left")
+    anchor = latest_ts(legs)
+    agg = legs.groupBy("customer").agg(*_value_stats(), *_diversity())
+    with_gaps = agg.join(gap_stats(legs).select("customer", "mean_gap"), "customer", "left")
     return with_gaps.select(
         "customer",
         whole_days(F.col("last_ts"), anchor).alias("recency"),
@@ -160,7 +138,6 @@ def repurchase_flags(
 
 def repurchase_table(legs: DataFrame) -> DataFrame:
     """Stage two's table: ``customer, recency, frequency, monetary, buy_7d, buy_30d, min_gap``."""
-    numbered = numbered_legs(legs)
-    flagged = repurchase_flags(customer_rfm(numbered))
-    out = flagged.join(gap_stats(legs, numbered).select("customer", "min_gap"), "customer", "left")
+    flagged = repurchase_flags(customer_rfm(legs))
+    out = flagged.join(gap_stats(legs).select("customer", "min_gap"), "customer", "left")
     return out.select("customer", "recency", "frequency", "monetary", "buy_7d", "buy_30d", "min_gap")

@@ -43,6 +43,11 @@ def history_window(*extra: str) -> Window:
     return Window.partitionBy("customer", *extra).orderBy(*_order())
 
 
+def _numbered_window(*extra: str) -> Window:
+    """Like ``history_window`` once ``seq`` is set: exact repeats keep the order they were numbered in."""
+    return Window.partitionBy("customer", *extra).orderBy("seq")
+
+
 def _upto(w: Window) -> Window:
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -64,17 +69,17 @@ def _prior_mode(value: str, skip_empty: bool) -> Column:
     first row; the largest ``(n, -first)`` among earlier rows is the mode,
     because each value's count only grows along the history.
     """
-    n = F.row_number().over(history_window(value))
+    n = F.row_number().over(_numbered_window(value))
     first = F.min("seq").over(Window.partitionBy("customer", value))
     candidate = F.struct(n.alias("n"), (-first).alias("neg_first"), F.col(value).alias("v"))
     if skip_empty:
         candidate = F.when(F.col(value) != "", candidate)
-    return F.max(candidate).over(_before(history_window())).getField("v")
+    return F.max(candidate).over(_before(_numbered_window())).getField("v")
 
 
 def _running_distinct(value: Column | str, name: str) -> Column:
-    first_row = F.row_number().over(history_window(name)) == 1
-    return F.sum(first_row.cast("long")).over(_upto(history_window()))
+    first_row = F.row_number().over(_numbered_window(name)) == 1
+    return F.sum(first_row.cast("long")).over(_upto(_numbered_window()))
 
 
 def _prepared(legs: DataFrame) -> DataFrame:
@@ -128,7 +133,7 @@ def _windowed_history(legs: DataFrame) -> DataFrame:
     step2 = step1.withColumn("_gap", whole_days(F.col("_prev_ts"), F.col("ts")))
     step3 = step2.select(
         "*",
-        F.coalesce(F.avg("_gap").over(_before(w)), F.lit(0.0)).alias("prior_mean_gap"),
+        F.coalesce(F.avg("_gap").over(_before(_numbered_window())), F.lit(0.0)).alias("prior_mean_gap"),
         _prior_mode("route", skip_empty=True).alias("_mode_route"),
         _prior_mode("carrier", skip_empty=True).alias("_mode_carrier"),
         _running_distinct("destination", "destination").alias("n_destinations"),

@@ -64,7 +64,10 @@ def approx_segment_medians(
     """``segment, n_customers, median_<feature>...`` from quantile sketches (rank error < 1%)."""
     aggs = [F.count(F.lit(1)).alias("n_customers")]
     for f in features:
-        aggs.append(F.percentile_approx(_clean(f), 0.5, accuracy).cast("double").alias(MEDIAN_NAMES[f]))
+        # A sketch gives the lower of two middle values; the negated values' sketch gives the upper.
+        lower = F.percentile_approx(_clean(f), 0.5, accuracy).cast("double")
+        upper = -F.percentile_approx(-_clean(f), 0.5, accuracy).cast("double")
+        aggs.append(((lower + upper) / 2).alias(MEDIAN_NAMES[f]))
     return customers.groupBy("segment").agg(*aggs)
 
 

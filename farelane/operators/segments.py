@@ -212,32 +212,38 @@ class Segmentation:
         return cls(empty, None, scaling, None, centers, fences, features)
 
 
-def _assign(points: DataFrame, centers: list[list[float]], features: Sequence[str]) -> Column:
-    """Index of the nearest center (squared Euclidean; ties to the lower index)."""
+def _nearest(centers: list[list[float]], features: Sequence[str]) -> Column:
+    """The nearest center as ``d`` (squared Euclidean distance) and ``i`` (index; the lower one on ties)."""
     dists = []
     for i, c in enumerate(centers):
         d = sum((F.col(f) - F.lit(float(c[j]))) ** 2 for j, f in enumerate(features))
         dists.append(F.struct(d.alias("d"), F.lit(i).alias("i")))
-    return F.least(*dists).getField("i") if len(dists) > 1 else F.lit(0)
+    return F.least(*dists) if len(dists) > 1 else dists[0]
+
+
+def _assign(points: DataFrame, centers: list[list[float]], features: Sequence[str]) -> Column:
+    return _nearest(centers, features).getField("i")
+
 
+def _polish(points: DataFrame, centers: list[list[float]], features: Sequence[str]):
+    """Lloyd steps until assignments stop changing, so each point is nearest its own mean.
 
-def _polish(points: DataFrame, centers: list[list[float]], features: Sequence[str], max_rounds: int = 25):
-    """Lloyd steps until assignments stop changing, so each point is nearest its own mean."""
-    assigned = points.withColumn("_k", _assign(points, centers, features)).cache()
-    for _ in range(max_rounds):
-        means = assigned.groupBy("_k").agg(*[F.avg(f).alias(f) for f in features]).collect()
-        new_centers = [list(c) for c in centers]
+    Every step that moves a point lowers the total distance, so the steps end.  One
+    that moves points without lowering it only swaps ties that rounding makes.
+    """
+    total = float("inf")
+    while True:
+        old = _assign(points, centers, features)
+        means = points.groupBy(old.alias("_k")).agg(*[F.avg(f).alias(f) for f in features]).collect()
+        moved = [list(c) for c in centers]
         for r in means:
-            new_centers[r["_k"]] = [r[f] for f in features]
-        reassigned = assigned.withColumn("_k2", _assign(assigned, new_centers, features)).cache()
-        changed = reassigned.where(F.col("_k2") != F.col("_k")).limit(1).count()
-        assigned.unpersist()
-        assigned = reassigned.drop("_k").withColumnRenamed("_k2", "_k").cache()
-        reassigned.unpersist()
-        centers = new_centers
-        if changed == 0:
-            break
-    return assigned, centers
+            moved[r["_k"]] = [r[f] for f in features]
+        new = _nearest(moved, features)
+        step = points.agg(F.count_if(new["i"] != old).alias("n"), F.sum(new["d"]).alias("total")).first()
+        centers = moved
+        if not step["n"] or step["total"] >= total:
+            return points.withColumn("_k", new["i"]), centers
+        total = step["total"]
 
 
 def kmeans_segments(

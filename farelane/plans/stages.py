@@ -51,12 +51,47 @@ class RunLayout:
         return self.path(f"_stages/{stage}")
 
 
-def mark_done(spark: SparkSession, layout: RunLayout, stage: str) -> None:
-    spark.createDataFrame([(stage,)], "stage string").coalesce(1).write.mode("overwrite").json(layout.marker(stage))
+#: Tables that each stage writes.
+OUTPUTS = {
+    "prepare": ("dictionaries/places", "dictionaries/carriers", "dictionaries/customers", "legs", "customer_features", "customers"),
+    "repurchase": ("repurchase",),
+    "next_purchase": (
+        "history", "training_rows", "scaling", "predictions", "metrics/route_report", "metrics/route_accuracy",
+        "metrics/days_rmse", "metrics/majority_baseline", "scores",
+    ),
+    "profile": ("profile", "segment_labels", "charts/sizes", "charts/box_stats", "charts/pair_bins", "charts/density"),
+}
 
 
-def stage_done(spark: SparkSession, layout: RunLayout, stage: str) -> bool:
-    return output_complete(spark, layout.marker(stage))
+def _write_marker(spark: SparkSession, layout: RunLayout, stage: str, state: str) -> None:
+    row = spark.createDataFrame([(stage, state)], "stage string, state string")
+    row.coalesce(1).write.mode("overwrite").json(layout.marker(stage))
+
+
+def mark_started(spark: SparkSession, layout: RunLayout, stage: str) -> None:
+    """Take back what earlier runs finished of this stage and, for the first one, of those that read it."""
+    for name in STAGES if stage == STAGES[0] else (stage,):
+        _write_marker(spark, layout, name, "started")
+
+
+def mark_done(spark: SparkSession, layout: RunLayout, stage: str, source: str = "") -> None:
+    """Record that the stage's outputs are whole, and the input they come from."""
+    _write_marker(spark, layout, stage, f"done {source}")
+
+
+def stage_done(spark: SparkSession, layout: RunLayout, stage: str, source: str = "") -> bool:
+    """Whether the stage finished on this input and all its outputs are still there."""
+    if not output_complete(spark, layout.marker(stage)):
+        return False
+    state = spark.read.schema("stage string, state string").json(layout.marker(stage)).first()
+    return bool(state) and state["state"] == f"done {source}" and all(output_complete(spark, layout.path(x)) for x in OUTPUTS[stage])
+
+
+def input_version(spark: SparkSession, path: str) -> str:
+    """The input's files with their sizes and times, as a digest that changes with a new export."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "length", "modificationTime")
+    seen = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{seen[0]}-{seen[1]}"
 
 
 def prepare_stage(spark: SparkSession, purchases_path: str, layout: RunLayout) -> pseudo.Dictionaries:
@@ -122,28 +157,31 @@ def profile_stage(spark: SparkSession, layout: RunLayout) -> None:
 
 
 def run_all(spark: SparkSession, purchases_path: str, output_dir: str, parallel: bool = True) -> RunLayout:
-    """Run the four stages, skipping those already completed in ``output_dir``.
+    """Run the four stages, skipping those already completed in ``output_dir`` from the same export.
 
     Stages two to four read only stage one's outputs, so once it is done they
     run side by side (their Spark jobs share the cluster); each marks itself
     done when its outputs are written.
     """
     layout = RunLayout(output_dir)
-    if not stage_done(spark, layout, "prepare"):
+    source = input_version(spark, purchases_path)
+    if not stage_done(spark, layout, "prepare", source):
         # Fail on a bad export before touching any output.
         read_purchases(spark, purchases_path)
+        mark_started(spark, layout, "prepare")
         prepare_stage(spark, purchases_path, layout)
-        mark_done(spark, layout, "prepare")
+        mark_done(spark, layout, "prepare", source)
     steps = {
         "repurchase": repurchase_stage,
         "next_purchase": next_purchase_stage,
         "profile": profile_stage,
     }
-    pending = [(name, step) for name, step in steps.items() if not stage_done(spark, layout, name)]
+    pending = [(name, step) for name, step in steps.items() if not stage_done(spark, layout, name, source)]
 
     def run(name: str, step) -> None:
+        mark_started(spark, layout, name)
         step(spark, layout)
-        mark_done(spark, layout, name)
+        mark_done(spark, layout, name, source)
 
     if parallel and len(pending) > 1:
         with ThreadPoolExecutor(max_workers=len(pending)) as pool:

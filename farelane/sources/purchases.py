@@ -55,6 +55,8 @@ def read_purchases(spark: SparkSession, path: str, fmt: str | None = None) -> Da
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("mode", "PERMISSIVE")
+            # An empty field is null; with the default an empty text in quotes would be null too.
+            .option("nullValue", "\\N")
             .csv(path)
         )
     else:

@@ -84,10 +84,14 @@ def read_stage_output(spark: SparkSession, path: str, what: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+#: CSV output keeps white space; a null is an empty field and an empty text is ``""``.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` to ``path``, replacing an earlier output (CSV gets a header)."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)

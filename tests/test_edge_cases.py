@@ -138,7 +138,7 @@ def test_csv_round_trip_keeps_codes_as_text(spark, scratch):
     back = read_purchases(spark, f"{scratch}/purchases.csv", fmt="csv")
     assert back.count() == len(ROWS)
     first = back.where(F.col("nk_ota_localizer_id") == "t01").first()
-    assert first["place_origin_departure"] == "0123"
+    assert (first["place_origin_departure"], first["place_destination_departure"]) == ("0123", " 7")
     assert back.schema["gmv_success"].dataType.typeName() == "double"
 
 

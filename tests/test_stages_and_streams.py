@@ -24,7 +24,8 @@ def test_full_run_writes_every_output_and_resumes(spark, small_dir, scratch):
     purchases = table_path(small_dir, "ticket_purchases")
     layout = stages.RunLayout(out)
     stages.prepare_stage(spark, purchases, layout)
-    stages.mark_done(spark, layout, "prepare")
+    source = stages.input_version(spark, purchases)
+    stages.mark_done(spark, layout, "prepare", source)
     legs_before = _files(layout.path("legs"))
     stages.run_all(spark, purchases, out)
     for name in ["legs", "customers", "repurchase", "predictions", "models/route_model", "scores", "profile",
@@ -33,13 +34,20 @@ def test_full_run_writes_every_output_and_resumes(spark, small_dir, scratch):
         assert os.path.exists(layout.path(name)), name
     assert _files(layout.path("legs")) == legs_before
     for stage in stages.STAGES:
-        assert stages.stage_done(spark, layout, stage)
+        assert stages.stage_done(spark, layout, stage, source)
+        assert not stages.stage_done(spark, layout, stage, "another export")
     repurchase = spark.read.parquet(layout.path("repurchase"))
     legs = spark.read.parquet(layout.path("legs"))
     assert repurchase.count() == legs.select("customer").distinct().count()
     profile_before = _files(layout.path("profile"))
     stages.run_all(spark, purchases, out)
     assert _files(layout.path("profile")) == profile_before
+    os.rename(layout.path("repurchase"), f"{scratch}/moved")
+    assert not stages.stage_done(spark, layout, "repurchase", source)
+    stages.run_all(spark, purchases, out)
+    assert spark.read.parquet(layout.path("repurchase")).count() == legs.select("customer").distinct().count()
+    stages.mark_started(spark, layout, "prepare")
+    assert not any(stages.stage_done(spark, layout, stage, source) for stage in stages.STAGES)
 
 
 def test_later_stage_fails_clearly_without_legs(spark, scratch):

@@ -20,8 +20,8 @@ STOP_WORDS = (
     "el los las y a un una por para con no se es su lo como"
 )
 
-_SPACES = "\t\n\x0b\x0c\r"
-_SYMBOLS = "#*$%&|<>"
+_SPACE, _NOT_SPACE = r"[ \t-\r]+", r"[^ \t-\r]"
+_SYMBOL = r"[#*$%&|<>]"
 
 
 @dataclass(frozen=True)
@@ -53,27 +53,27 @@ def _repeat_words(words: Column) -> Column:
     """Number of words in three-word windows that the text holds twice or more."""
     windows = _let(
         words,
-        lambda w: F.when(
-            F.size(w) >= 4,
-            F.transform(F.slice(w, F.lit(1), F.size(w) - 2), lambda x, i: F.struct(F.xxhash64(x, w[i + 1], w[i + 2]).alias("name"), i.alias("at"))),
-        ),
+        lambda w: F.transform(F.slice(w, F.lit(1), F.greatest(F.size(w) - 2, F.lit(0))), lambda x, i: F.xxhash64(x, w[i + 1], w[i + 2])),
     )
+    # Most texts repeat no window, which a hash set tells without sorting.
+    return _let(windows, lambda names: F.when(F.size(F.array_distinct(names)) < F.size(names), _words_under_repeats(names)).otherwise(F.lit(0).cast("long")))
+
+
+def _words_under_repeats(names: Column) -> Column:
+    """Number of words in those three-word windows whose name stands twice or more."""
     repeated = _let(
-        F.sort_array(windows),
+        F.sort_array(F.transform(names, lambda x, i: F.struct(x.alias("name"), i.alias("at")))),
         lambda s: F.filter(
             s,
             lambda x, i: ((i > 0) & (F.get(s, i - 1)["name"] == x["name"])) | F.coalesce(F.get(s, i + 1)["name"] == x["name"], F.lit(False)),
         ),
     )
     # Each window adds the words that the one before it has not covered.
-    return F.coalesce(
-        F.aggregate(
-            F.sort_array(F.transform(repeated, lambda x: x["at"])),
-            F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).alias("last")),
-            lambda s, at: F.struct((s["n"] + F.least(F.lit(3), at - s["last"])).alias("n"), at.alias("last")),
-            lambda s: s["n"],
-        ),
-        F.lit(0).cast("long"),
+    return F.aggregate(
+        F.sort_array(F.transform(repeated, lambda x: x["at"])),
+        F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).alias("last")),
+        lambda s, at: F.struct((s["n"] + F.least(F.lit(3), at - s["last"])).alias("n"), at.alias("last")),
+        lambda s: s["n"],
     )
 
 
@@ -84,19 +84,18 @@ def text_measures(text: Column) -> Column:
     equal an earlier line.  A null text measures like an empty one.
     """
     text = F.coalesce(text, F.lit(""))
-    flat = F.translate(text, _SPACES, " " * len(_SPACES))
-    stops = F.array(*[F.lit(w) for w in sorted(set(STOP_WORDS.split()))])
-    lines = F.filter(F.split(text, "\n"), lambda x: F.trim(F.translate(x, _SPACES, " " * len(_SPACES))) != "")
+    stops = sorted(set(STOP_WORDS.split()))
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(_NOT_SPACE))
     return _let(
-        F.filter(F.split(flat, " "), lambda x: x != ""),
+        F.array_remove(F.split(text, _SPACE), ""),
         lambda words: F.struct(
             F.size(words).cast("long").alias("n_words"),
-            F.length(F.translate(flat, " ", "")).cast("long").alias("word_chars"),
-            (F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            F.regexp_count(text, F.lit(_SYMBOL)).cast("long").alias("n_symbols"),
             _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             F.size(lines).cast("long").alias("n_lines"),
             _repeat_words(words).alias("n_repeat_words"),
-            F.size(F.filter(words, lambda x: F.array_contains(stops, F.lower(x)))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(words, lambda x: F.lower(x).isin(stops))).cast("long").alias("n_stop_words"),
         ),
     )
 

@@ -5,14 +5,19 @@ occurred before.  One sketch takes the labelled runs with the smallest hashes an
 keeps them in text order, so texts share sketches if they hold the same runs in the
 same order.  Texts that share a sketch are candidates.
 
-Equal texts are one text to begin with.  Within a bucket every text meets the two
-that come first and last in an order drawn anew for each sketch, which is linear in the
-bucket's size.  Texts that do not link to these meet others in other buckets.
-Verified links are joined into classes.
+Equal texts are one text to begin with.  Within a bucket every text meets three
+others: the one whose buckets are the fullest, mostly the original of its copies, and the
+first and last in an order drawn anew for each sketch.  Verified links are joined into
+classes, so that few links between classes are left to find.
+
+These are found exactly.  With the runs of all texts in one order, two texts that link share
+one of the first runs of each; rare runs come first, so few others share them.  All
+texts that share such a run and are not in one class yet are compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +32,15 @@ from farelane.session import checkpointed
 #: Sketches of a text, and runs in each: two texts with similarity 0.8 share none once in 100,000 times.
 SKETCHES, RUNS = 20, 3
 
+#: Texts whose runs tell which ones are common, and the most common runs to know.  They set the order of runs alone.
+SAMPLED_TEXTS, COMMON_RUNS = 10_000, 200_000
+
+#: Texts with one rare run that one task pairs with the others.
+BLOCK = 500
+
+#: More than the rounding error of a bound on shared runs.
+ROUNDING = 1e-6
+
 _ORDERS = np.random.default_rng(11).integers(0, 2**63, (SKETCHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -111,6 +125,37 @@ def _sketches(run: int):
     return each
 
 
+def _first_runs(run: int, similarity: float, common: np.ndarray, counts: np.ndarray):
+    """The runs of each text that stand first by count and hash, one of which any text that links to it has among its own."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in ta.row_groups(batch, "text"):
+                data, starts = ta.text_bytes(group.column("text"))
+                found = ta.find_words(ta.LOWER[data], starts, ta.ALPHANUMERIC)
+                sums = ta.running_sums(found.hashes)
+                whole = ta.run_hashes(sums, found.rows[:-1], found.rows[1:])
+                sizes, firsts = [], []
+                for a, b in zip(found.rows[:-1].tolist(), found.rows[1:].tolist(), strict=True):
+                    at = np.arange(a, b - run + 1)
+                    runs = _labelled(ta.run_hashes(sums, at, at + run)).view(np.int64)
+                    if len(common):
+                        near = np.minimum(np.searchsorted(common, runs), len(common) - 1)
+                        order = np.lexsort((runs, np.where(common[near] == runs, counts[near], 0)))
+                    else:
+                        order = np.argsort(runs)
+                    sizes.append(len(runs))
+                    firsts.append(runs[order[: math.floor((1 - similarity) * len(runs) + ROUNDING) + 1]])
+                yield pa.record_batch({
+                    "id": group.column("id"),
+                    "content": pa.array(whole.view(np.int64)),
+                    "size": pa.array(sizes, pa.int32()),
+                    "runs": pa.array(firsts, pa.list_(pa.int64())),
+                })
+
+    return each
+
+
 def _verified(run: int, similarity: float):
     def runs_of(words: np.ndarray) -> np.ndarray:
         at = np.arange(max(0, len(words) - run + 1))
@@ -128,6 +173,63 @@ def _verified(run: int, similarity: float):
     return each
 
 
+def _members(links: DataFrame) -> DataFrame:
+    """``content`` and ``component`` of every text with a link."""
+    found = connected_components(links)
+    return found.union(found.select("component", "component")).distinct().withColumnRenamed("node", "content")
+
+
+def _likely_pairs(distinct: DataFrame) -> DataFrame:
+    """Each text with three others of every bucket that it is in."""
+    buckets = distinct.select("content", F.posexplode("sketches").alias("k", "sketch"))
+    shared = buckets.groupBy("k", "sketch").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = checkpointed(buckets.join(shared, ["k", "sketch"]))
+    fullness = buckets.groupBy("content").agg(F.sum("n").alias("fullness"))
+    turn = F.struct(F.xxhash64("content", "k").alias("turn"), F.col("content").alias("content"))
+    ends = buckets.join(fullness, "content").groupBy("k", "sketch").agg(
+        F.min(turn)["content"].alias("first"),
+        F.max(turn)["content"].alias("last"),
+        F.max(F.struct("fullness", "content"))["content"].alias("centre"),
+    )
+    return (
+        buckets.join(ends, ["k", "sketch"])
+        .select("content", F.explode(F.array("first", "last", "centre")).alias("end"))
+        .where("content <> end")
+        .select(F.least("content", "end").alias("a"), F.greatest("content", "end").alias("b"))
+        .distinct()
+    )
+
+
+def _common_runs(texts: DataFrame, n_texts: int, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs that stand in several texts of a sample, in order, and in how many."""
+    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(n_texts // SAMPLED_TEXTS + 1)) == 0)
+    none = np.zeros(0, np.int64)
+    runs = sample.mapInArrow(_first_runs(run, 0.0, none, none), "id long, content long, size int, runs array<long>")
+    counts = runs.select(F.explode("runs").alias("run")).groupBy("run").agg(F.count("*").alias("n")).where("n > 2")
+    table = counts.orderBy(F.desc("n"), "run").limit(COMMON_RUNS).toArrow()
+    common, n = table.column("run").to_numpy(), table.column("n").to_numpy()
+    order = np.argsort(common)
+    return common[order], n[order]
+
+
+def _pairs_between_classes(texts: DataFrame, n_texts: int, named: DataFrame, run: int, similarity: float) -> DataFrame:
+    """All pairs of texts in different components that may share enough runs to link."""
+    firsts = texts.mapInArrow(_first_runs(run, similarity, *_common_runs(texts, n_texts, run)), "id long, content long, size int, runs array<long>")
+    leaders = named.select(F.col("least_id").alias("id"), "content", "component")
+    firsts = checkpointed(firsts.where("size > 0").join(leaders, ["id", "content"]).select("content", "component", "size", "runs"))
+    placed = firsts.select("content", "component", "size", F.posexplode("runs").alias("place", "run"))
+    open_runs = placed.groupBy("run").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    placed = checkpointed(placed.join(open_runs.select("run", blocks.alias("blocks")), "run").withColumn("left", F.col("size") - F.col("place")))
+    a = placed.withColumn("block", F.pmod(F.xxhash64("content"), "blocks").cast("int")).alias("a")
+    b = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("b")
+    # No more runs can be shared than stand from the first shared one on.
+    enough = F.least("a.left", "b.left") * (1 + similarity) >= similarity * (F.col("a.size") + F.col("b.size")) - ROUNDING
+    met = (F.col("a.run") == F.col("b.run")) & (F.col("a.block") == F.col("b.block"))
+    apart = (F.col("a.content") < F.col("b.content")) & (F.col("a.component") != F.col("b.component"))
+    return a.join(b, met & apart & enough).select(F.col("a.content").alias("a"), F.col("b.content").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, run: int = 5, similarity: float = 0.8) -> DataFrame:
     """Return ``id`` and ``class_id``, the smallest id in the text's class, for every row.
 
@@ -141,27 +243,25 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     sketched = texts.mapInArrow(_sketches(run), "id long, content long, sketches array<long>, words binary")
     listed = checkpointed(sketched.select("id", "content", "sketches"))
     distinct = listed.where("content is not null").groupBy("content").agg(F.min("id").alias("least_id"), F.first("sketches").alias("sketches"))
-    buckets = distinct.select("content", F.posexplode("sketches").alias("k", "sketch"))
-    turn = F.struct(F.xxhash64("content", "k").alias("turn"), F.col("content").alias("content"))
-    ends = buckets.groupBy("k", "sketch").agg(F.min(turn)["content"].alias("first"), F.max(turn)["content"].alias("last")).where("first <> last")
-    pairs = checkpointed(
-        buckets.join(ends, ["k", "sketch"])
-        .select("content", F.explode(F.array("first", "last")).alias("end"))
-        .where("content <> end")
-        .select(F.least("content", "end").alias("a"), F.greatest("content", "end").alias("b"))
-        .distinct()
-    )
-    # Only texts in some pair are read again, once for each content.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    ids = distinct.select("content", F.col("least_id").alias("id")).join(wanted, "content")
-    words = sketched.select("id", "content", "words").join(ids, ["id", "content"]).groupBy("content").agg(F.first("words").alias("words"))
-    words = checkpointed(words)
-    both = pairs.join(words.toDF("a", "a_words"), "a").join(words.toDF("b", "b_words"), "b")
-    links = both.mapInArrow(_verified(run, similarity), "a long, b long")
-    classes = connected_components(links)
-    classes = classes.union(classes.select("component", "component")).distinct()
-    named = distinct.select("content", "least_id").join(classes.withColumnRenamed("node", "content"), "content", "left")
-    named = named.withColumn("component", F.coalesce("component", "content"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        # Only texts in some pair are read again, once for each content.
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
+        ids = distinct.select("content", F.col("least_id").alias("id")).join(wanted, "content")
+        words = sketched.select("id", "content", "words").join(ids, ["id", "content"]).groupBy("content").agg(F.first("words").alias("words"))
+        words = checkpointed(words)
+        both = pairs.join(words.toDF("a", "a_words"), "a").join(words.toDF("b", "b_words"), "b")
+        return checkpointed(both.mapInArrow(_verified(run, similarity), "a long, b long"))
+
+    def with_component(links: DataFrame) -> DataFrame:
+        named = distinct.select("content", "least_id").join(_members(links), "content", "left")
+        return named.withColumn("component", F.coalesce("component", "content"))
+
+    links = linked(checkpointed(_likely_pairs(distinct)))
+    named = checkpointed(with_component(links))
+    pairs = checkpointed(_pairs_between_classes(texts, listed.count(), named, run, similarity))
+    if not pairs.isEmpty():
+        named = with_component(links.union(linked(pairs)))
     least = named.groupBy("component").agg(F.min("least_id").alias("class_id"))
     return (
         listed.select("id", "content")

@@ -52,6 +52,41 @@ def test_classes(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_copies_that_link_to_their_original_alone(spark):
+    rng = random.Random(6)
+    original = [f"w{rng.randint(0, 5000)}" for _ in range(300)]
+    rows = [(5000, " ".join(original))]
+    for k in range(1000):
+        copy = list(original)
+        for at in range(rng.randrange(50), 300, 55):
+            copy[at] = f"changed{k}at{at}"
+        rows.append((k, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {r.class_id for r in near_duplicate_classes(docs).collect()} == {0}
+
+
+def test_every_link_counts(spark):
+    rng = random.Random(7)
+    texts = []
+    for g in range(12):
+        original = [f"g{g}w{k}" for k in range(100)]
+        for k in range(40):
+            copy = list(original)
+            for at in rng.sample(range(100), 3):
+                copy[at] = f"changed{rng.randrange(4)}"
+            texts.append(copy)
+    runs = [{tuple(t[i : i + 5]) for i in range(96)} for t in texts]
+    want = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if want[a] != want[b] and len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b]):
+                low, high = sorted((want[a], want[b]))
+                want = [low if x == high else x for x in want]
+    assert 12 < len(set(want)) < len(texts)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    assert {r.id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(want))
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (200, 201), (201, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

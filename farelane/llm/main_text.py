@@ -36,7 +36,7 @@ PARTS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr pre".split())
 
 #: Elements around the main text and around everything else.
 CONTENT_TAGS = frozenset("article main".split())
-BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog".split())
 
 #: Words in class, id and role attributes that say what an element is.
 CONTENT_NAMES = frozenset("article content main post story entry".split())
@@ -53,12 +53,15 @@ IN_CONTENT, IN_BOILERPLATE, PER_WORD, MOST_WORDS, ALL_LINKS, SHORT = 500, -800,
 NEXT_TO, SAME_PARENT = 30, 60
 
 _TOKENS = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>""", re.DOTALL)
+#: What an element is by itself.  A wrapper is boilerplate unless it holds the main text.
+NEUTRAL, CONTENT, WRAPPER, BOILERPLATE = range(4)
+
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
 @dataclass
 class Block:
-    """Text of one block, the element that holds it, what its place says, and its number of characters in links."""
+    """Text of one block, its parent element, what its place says, and its number of characters in links."""
 
     text: str
     parent: int
@@ -66,16 +69,68 @@ class Block:
     linked: int
 
 
-def _place(tag: str, attributes: str, outer: int) -> int:
-    """What an element's tag and names say about its blocks; boilerplate inside content stays boilerplate."""
+@dataclass
+class Element:
+    """An element's tag, its kind and the number of the element around it."""
+
+    tag: str
+    kind: int
+    outer: int
+
+
+def _kind(tag: str, attributes: str) -> int:
+    """What an element's tag and names say.  An article's names count only as a whole: comments-open is no comment."""
     if tag in ("body", "html"):
-        return 0
-    names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if "=" in attributes else set()
-    if tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES or (tag == "header" and outer <= 0):
-        return IN_BOILERPLATE
-    if outer == 0 and (tag in CONTENT_TAGS or names & CONTENT_NAMES):
-        return IN_CONTENT
-    return outer
+        return NEUTRAL
+    if tag == "main":
+        return CONTENT
+    if tag in BOILERPLATE_TAGS:
+        return BOILERPLATE
+    names = {w for m in _NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()} if "=" in attributes else set()
+    if tag != "article":
+        names = {w for name in names for w in re.split(r"[^a-z]+", name)}
+    if tag == "form" or names & BOILERPLATE_NAMES:
+        return WRAPPER
+    return CONTENT if tag in CONTENT_TAGS or names & CONTENT_NAMES else NEUTRAL
+
+
+def _around_main_text(elements: list[Element]) -> set[int]:
+    """The elements that hold the main text, and those around them.
+
+    These are the main elements, or else the articles inside the fewest wrappers: comments and
+    teasers are often articles too, but lie deeper or beside a free one.
+    """
+    found = [i for i, e in enumerate(elements) if e.tag == "main"]
+    if not found:
+        depth, closed = [0], [False]
+        for e in elements[1:]:
+            depth.append(depth[e.outer] + (e.kind == WRAPPER))
+            closed.append(closed[e.outer] or e.kind == BOILERPLATE or elements[e.outer].tag == "article")
+        articles = [i for i, e in enumerate(elements) if e.tag == "article" and not closed[i]]
+        least = min((depth[i] for i in articles), default=0)
+        found = [i for i in articles if depth[i] == least]
+    around: set[int] = set()
+    for i in found:
+        while i and i not in around:
+            around.add(i)
+            i = elements[i].outer
+    return around
+
+
+def _places(elements: list[Element]) -> list[int]:
+    """What each element and those around it say about its blocks; boilerplate inside content stays boilerplate."""
+    around, places = _around_main_text(elements), [0]
+    for i, e in enumerate(elements[1:], 1):
+        outer = places[e.outer]
+        if e.tag in ("body", "html"):
+            places.append(0)
+        elif e.tag == "main" or (e.tag == "article" and i in around):
+            places.append(IN_CONTENT)
+        elif e.kind == BOILERPLATE or (e.kind == WRAPPER and i not in around) or (e.tag == "header" and outer <= 0):
+            places.append(IN_BOILERPLATE)
+        else:
+            places.append(IN_CONTENT if e.kind == CONTENT and outer == 0 else outer)
+    return places
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -84,7 +139,8 @@ def page_blocks(page: str) -> list[Block]:
     pieces: list[str] = []
     open_: list[tuple[str, int, int]] = [("", 0, 0)]
     count: dict[str, int] = {}
-    elements = linked = at = 0
+    elements = [Element("", NEUTRAL, 0)]
+    linked = at = 0
 
     def end_block() -> None:
         nonlocal linked
@@ -132,10 +188,13 @@ def page_blocks(page: str) -> list[Block]:
             # A new block ends an open paragraph, and an item or a row ends the one before it.
             if open_[-1][0] == "p" or (open_[-1][0] == tag and tag in ("li", "tr", "dt", "dd", "option")):
                 close(open_[-1][0])
-            elements += 1
+            elements.append(Element(tag, _kind(tag, found[3]), open_[-1][2]))
             count[tag] = count.get(tag, 0) + 1
-            open_.append((tag, open_[-1][1] if tag in PARTS else elements, _place(tag, found[3], open_[-1][2])))
+            open_.append((tag, open_[-1][1] if tag in PARTS else len(elements) - 1, len(elements) - 1))
     end_block()
+    places = _places(elements)
+    for block in blocks:
+        block.place = places[block.place]
     return blocks
 
 

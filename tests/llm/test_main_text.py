@@ -21,6 +21,19 @@ def test_article_without_the_rest():
     assert main_text(PAGE).split("\n") == ["Title & more", "Be.", f"{LONG} Next line", "All link", "One", "a < b", "Last one"]
 
 
+def test_main_text_inside_wrappers():
+    comments = f"<section id=comments><article class=comment><p>No. {LONG}</p></article></section><aside>{LONG}</aside>"
+    article = f"<article class='post comments-open'><h1>Title</h1><p>{LONG}</p></article>"
+    for page in (
+        f'<div class="content-sidebar-wrap"><main>{article}</main>{comments}</div>',
+        f'<div class="content-sidebar-wrap">{article}{comments}</div>',
+        f"<form action=/><div class=page-header-menu>{article}{comments}</div></form>",
+        f"{comments}{article}",
+        f"<div class=related><article><p>{LONG}</p></article></div><form>{LONG}</form><main>{article}</main>",
+    ):
+        assert main_text(page).split("\n") == ["Title", LONG], page
+
+
 def test_page_without_landmarks():
     page = f"<div><a href=/>Home</a></div><div><a href=/x>More</a></div><div><h1>Title</h1><p>{LONG}</p><p>Short.</p><p>{LONG}</p></div><div><a href=/y>Next</a></div>"
     assert main_text(page).split("\n") == ["Title", LONG, "Short.", LONG]

@@ -143,6 +143,38 @@ def test_rules_and_aliases_of_urls(spark):
     assert sorted(map(tuple, got), key=str) == sorted([(r[0], *r[3:]) for r in rows], key=str)
 
 
+def test_links_in_all_their_forms(spark):
+    link, refresh = '<link rel=canonical href="{}">', '<meta http-equiv="refresh" content="{}">'
+    forms = [
+        ("http://a.org/x/1?q#top", link.format("/z?a=1&amp;b=&#50;&#x33;&eacute;#end"), "http://a.org/z?a=1&b=23é"),
+        ("http://a.org/x/1?q", link.format("2"), "http://a.org/x/2"),
+        ("http://a.org", link.format("2"), "http://a.org/2"),
+        ("http://a.org/x/y/1", link.format("../2/./3"), "http://a.org/x/2/3"),
+        ("http://a.org/x/y/1", link.format(".."), "http://a.org/x/"),
+        ("https://a.org/x", link.format("//b.org/"), "https://b.org/"),
+        ("http://a.org/x?q", link.format("?r"), "http://a.org/x?r"),
+        ("http://a.org/x", refresh.format("0; url='http://b.org/y'"), "http://b.org/y"),
+        ("http://a.org/x", refresh.format("0;URL=/y"), "http://a.org/y"),
+        ("http://a.org/x", refresh.format("30"), None),
+        ("a.org/x", link.format("/"), None),
+    ]
+    pages = spark.createDataFrame([f[:2] for f in forms], "url string, html string")
+    assert sorted(map(tuple, page_links(pages).collect())) == sorted((a, b) for a, _, b in forms if b)
+
+
+def test_sites_with_links_to_their_own_start(spark):
+    rules = (UrlRule("evil.net", "/", "block"),)
+    rows = [
+        (1, "http://evil.net/a", '<link rel="canonical" href="/">'),
+        (2, "http://good.org/a", '<link rel="canonical" href="/">'),
+        (3, "http://good.org/b#part", "<meta http-equiv=refresh content=\"0; url='http://evil.net/b'\">"),
+        (4, "http://good.org/b", ""),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.id: r.verdict for r in judge_urls(pages, rules, page_links(pages)).collect()}
+    assert got == {1: "block", 2: "allow", 3: "block", 4: "block"}
+
+
 def test_words_and_hashes():
     data, starts = ta.text_bytes(ta.pa.array(["ab ab", None, "", "ab", "b ab"]))
     found = ta.find_words(data, starts, ta.NOT_SPACE)

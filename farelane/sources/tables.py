@@ -70,6 +70,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder from which a stream reads table ``name``, and the file name to look for where others lie there too."""
+    path = table_path(data_dir, name)
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.getFileStatus(hpath).isDirectory():
+        return path, None
+    return data_dir, f"{name}.parquet"
+
+
 def output_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelane.operators.prepare import purchase_legs_unwindowed
 from farelane.session import scratch_path
 from farelane.sources.purchases import check_required_columns, select_purchases
+from farelane.sources.tables import stream_source
 
 
 def purchase_stream(
@@ -63,8 +64,7 @@ def start_legs_stream(
 def streaming_legs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the legs stream over ``ticket_purchases`` to completion and return the legs table."""
     root = scratch_path(spark, "legs-stream")
-    query = start_legs_stream(
-        spark, data_dir, f"{root}/legs", f"{root}/checkpoint", file_glob="ticket_purchases.parquet"
-    )
+    source_dir, file_glob = stream_source(spark, data_dir, "ticket_purchases")
+    query = start_legs_stream(spark, source_dir, f"{root}/legs", f"{root}/checkpoint", file_glob=file_glob)
     query.awaitTermination()
     return spark.read.parquet(f"{root}/legs")

@@ -27,7 +27,7 @@ from farelane.columns import EXPORT_LEGS_SCHEMA
 from farelane.functions import whole_days
 from farelane.operators.customers import repurchase_flags
 from farelane.session import checkpointed, scratch_path
-from farelane.sources.tables import legs_from_export, path_exists
+from farelane.sources.tables import legs_from_export, path_exists, stream_source
 
 
 def legs_stream(
@@ -218,7 +218,7 @@ def read_repurchase(spark: SparkSession, root: str) -> DataFrame:
 def streaming_customer_rfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the RFM stream over ``trip_legs`` to completion and return the current table."""
     root = scratch_path(spark, "rfm-stream")
-    legs = legs_stream(spark, data_dir, "trip_legs.parquet")
+    legs = legs_stream(spark, *stream_source(spark, data_dir, "trip_legs"))
     start_customer_rfm_stream(spark, legs, f"{root}/customers", f"{root}/checkpoint").awaitTermination()
     return read_customer_rfm(spark, f"{root}/customers")
 
@@ -226,7 +226,7 @@ def streaming_customer_rfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_repurchase_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the repurchase stream over ``trip_legs`` to completion and return the current table."""
     root = scratch_path(spark, "repurchase-stream")
-    legs = legs_stream(spark, data_dir, "trip_legs.parquet")
+    legs = legs_stream(spark, *stream_source(spark, data_dir, "trip_legs"))
     start_repurchase_stream(spark, legs, root, f"{root}/checkpoint").awaitTermination()
     if not path_exists(spark, f"{root}/customers"):
         raise RuntimeError("The repurchase stream committed no batch")

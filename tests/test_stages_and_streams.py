@@ -78,6 +78,16 @@ def test_legs_stream_survives_restart(spark, small_dir, scratch):
     assert got == sorted(batch.collect())
 
 
+@pytest.mark.parametrize(
+    "job", [legs_stream.streaming_legs_job, repurchase_stream.streaming_customer_rfm_job, repurchase_stream.streaming_repurchase_rules_job]
+)
+def test_streams_read_folders_of_part_files(spark, small_dir, scratch, job):
+    for name in ("ticket_purchases", "trip_legs"):
+        spark.read.parquet(table_path(small_dir, name)).repartition(3).write.parquet(table_path(scratch, name))
+    got, expected = (sorted(job(spark, d).drop("monetary").collect()) for d in (scratch, small_dir))
+    assert got and got == expected
+
+
 @pytest.mark.parametrize("folder,n_batches", [("sf0.001", 3), ("odd", 5)])
 def test_repurchase_streams_match_batch_after_restarts(spark, tables_root, scratch, folder, n_batches):
     small_dir = f"{tables_root}/{folder}"

@@ -18,6 +18,7 @@ from farelane.llm.quality import apply_quality_rules
 from farelane.llm.substring_dedup import remove_repeated_passages
 from farelane.llm.suffix_dedup import remove_earlier_strings
 from farelane.llm.urls import UrlRule, judge_urls, page_links
+from farelane.llm.vector_duplicates import near_duplicate_vectors
 
 #: Sites and sections that the crawl takes or leaves.
 URL_RULES = (
@@ -130,3 +131,9 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``vec_id, n_links, component_id, kept``: embeddings with a cosine of 0.9 or more, one kept of each group."""
+    found = near_duplicate_vectors(_table(spark, data_dir, "embeddings"), similarity=0.9)
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

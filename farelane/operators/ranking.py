@@ -7,9 +7,10 @@ across many tasks), numbers rows inside each range partition, and adds the row
 counts of the earlier partitions of the same group as an offset.  Only one
 small table of per-partition counts is combined, never the rows themselves.
 
-``exact_quantiles`` uses the numbering to fetch the order statistics around
-``p (n - 1)`` and interpolates linearly between them, so exact quartiles and
-medians never hold a whole column in one aggregation buffer.
+``exact_quantiles`` finds the order statistics around ``p (n - 1)`` from counts of
+distinct values and interpolates linearly between them, so exact quartiles and
+medians never hold a whole column in one aggregation buffer, and a value that
+most rows share is one row.
 """
 
 from __future__ import annotations
@@ -78,6 +79,19 @@ def number_rows(
     return numbered.drop(*drop)
 
 
+def counted_ranges(values: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame:
+    """``group..., value, n, _part``: each distinct value once, dealt over tasks by group and value.
+
+    However many rows hold one value, it is one row here: the counting combines them
+    before they are shuffled, and every range of values gets a like share of rows.
+    """
+    keys = [*group, value]
+    counted = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    order = [F.col(c).asc_nulls_first() for c in keys]
+    dealt = counted.repartitionByRange(shuffle_partitions(values.sparkSession), *order)
+    return dealt.withColumn("_part", F.spark_partition_id()).transform(checkpointed)
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -88,55 +102,45 @@ def exact_quantiles(
 
     NULL and NaN values are skipped.  Returns ``group..., p, q`` with one row
     per group and probability; groups without values are absent.
+
+    Distinct values are counted and dealt into ranges.  The ranges' sizes tell which
+    of them holds each wanted rank, and only these are put in order.
     """
     group = list(group)
     v = F.col(value).cast("double")
-    vals = df.select(*group, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    ranked = number_rows(vals, ["_v"], group, name="_r")
-    counts = ranked.groupBy(*group).agg(F.max("_r").alias("_n"))
-    prob_array = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (
-        counts.withColumn("p", F.explode(prob_array))
-        .withColumn("_pos", F.col("p") * (F.col("_n") - 1))
-        .withColumn("_lo", F.floor("_pos").cast("long"))
-        .withColumn("_frac", F.col("_pos") - F.col("_lo"))
-        .withColumn(
-            "_pick",
-            F.explode(
-                F.array(
-                    F.struct(F.lit("lo").alias("role"), (F.col("_lo") + 1).alias("rank")),
-                    F.struct(
-                        F.lit("hi").alias("role"),
-                        F.least(F.col("_lo") + 2, F.col("_n")).alias("rank"),
-                    ),
-                )
-            ),
-        )
-        .select(
-            *[F.col(g).alias(f"_t_{g}") for g in group],
-            "p",
-            "_frac",
-            F.col("_pick.role").alias("_role"),
-            F.col("_pick.rank").alias("_rank"),
-        )
+    values = df.select(*group, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    ranges = counted_ranges(values, "_v", group)
+    held = ranges.groupBy(*group, "_part").agg(F.sum("n").alias("_held"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = held.select(
+        *[F.col(g).alias(f"_t_{g}") for g in group],
+        F.col("_part").alias("_t_part"),
+        "_held",
+        F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_held").over(Window.partitionBy(*group)).alias("_n"),
+    )
+    position = F.col("p") * (F.col("_n") - 1)
+    wanted = (
+        sizes.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+        .withColumn("_lo", F.floor(position).cast("long") + 1)
+        .withColumn("_frac", position - F.floor(position))
+        .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n")))
     )
-    # Targets are two rows per group and probability; the groups are the caller's
-    # segments or features, so this side stays small next to the ranked values.
-    targets = F.broadcast(targets)
-    cond = ranked["_r"] == targets["_rank"]
+    last = F.col("_before") + F.col("_held")
+    # Two ranges at most for each group and probability; the groups are segments and features.
+    wanted = F.broadcast(wanted.where((F.col("_hi") > F.col("_before")) & (F.col("_lo") <= last)))
+    same = ranges["_part"] == wanted["_t_part"]
     for g in group:
-        cond = cond & ranked[g].eqNullSafe(targets[f"_t_{g}"])
-    picked = ranked.join(targets, cond, "inner")
-    out = picked.groupBy(*group, "p").agg(
-        F.max(F.when(F.col("_role") == "lo", F.col("_v"))).alias("_qlo"),
-        F.max(F.when(F.col("_role") == "hi", F.col("_v"))).alias("_qhi"),
+        same = same & ranges[g].eqNullSafe(wanted[f"_t_{g}"])
+    upto = Window.partitionBy(*group, "p", "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranges.join(wanted, same).withColumn("_rank", F.col("_before") + F.sum("n").over(upto))
+    # A value's rows take the ranks up to ``_rank``: the first value to reach a rank holds it.
+    picked = ranked.groupBy(*group, "p").agg(
+        F.min(F.when(F.col("_rank") >= F.col("_lo"), F.col("_v"))).alias("_qlo"),
+        F.min(F.when(F.col("_rank") >= F.col("_hi"), F.col("_v"))).alias("_qhi"),
         F.first("_frac").alias("_frac"),
     )
-    return out.select(
-        *group,
-        "p",
-        (F.col("_qlo") + F.col("_frac") * (F.col("_qhi") - F.col("_qlo"))).alias("q"),
-    )
+    return picked.select(*group, "p", (F.col("_qlo") + F.col("_frac") * (F.col("_qhi") - F.col("_qlo"))).alias("q"))
 
 
 def exact_quantiles_wide(

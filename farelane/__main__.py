@@ -1,6 +1,6 @@
 """Command line: run the analytics stages on a purchase export.
 
-    python -m farelane run --purchases PATH --output DIR [--master local[*]]
+    python -m farelane [--master local[*]] [--csv] run --purchases PATH --output DIR
     python -m farelane stage {prepare,repurchase,next_purchase,profile} --output DIR [--purchases PATH]
 
 ``run`` resumes at the first stage whose output is missing.  Set
@@ -21,6 +21,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="farelane", description=__doc__.splitlines()[0])
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     parser.add_argument("--checkpoint-dir", default=None, help="checkpoint folder when the session has none")
+    parser.add_argument("--csv", action="store_true", help="legs, customers, repurchase and predictions as CSV under the exporter's names")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run", help="run all four stages, resuming after a stop")
     run.add_argument("--purchases", required=True)
@@ -35,22 +36,20 @@ def main(argv: list[str] | None = None) -> int:
     if args.checkpoint_dir:
         ensure_checkpoint_dir(spark, args.checkpoint_dir)
     if args.command == "run":
-        stages.run_all(spark, args.purchases, args.output)
+        stages.run_all(spark, args.purchases, args.output, csv=args.csv)
         return 0
-    layout = stages.RunLayout(args.output)
-    if args.name == "prepare":
-        if not args.purchases:
-            parser.error("the prepare stage needs --purchases")
-        stages.mark_started(spark, layout, args.name)
-        stages.prepare_stage(spark, args.purchases, layout)
-    elif args.name == "repurchase":
-        stages.repurchase_stage(spark, layout)
-    elif args.name == "next_purchase":
-        stages.next_purchase_stage(spark, layout)
-    else:
-        stages.profile_stage(spark, layout)
+    if args.name == "prepare" and not args.purchases:
+        parser.error("the prepare stage needs --purchases")
+    layout = stages.RunLayout(args.output, args.csv)
+    steps = {
+        "prepare": lambda: stages.prepare_stage(spark, args.purchases, layout),
+        "repurchase": lambda: stages.repurchase_stage(spark, layout),
+        "next_purchase": lambda: stages.next_purchase_stage(spark, layout),
+        "profile": lambda: stages.profile_stage(spark, layout),
+    }
     # Without the export's path a following ``run`` cannot tell what this stage came from, and repeats it.
-    stages.mark_done(spark, layout, args.name, stages.input_version(spark, args.purchases) if args.purchases else "")
+    source = stages.source_version(spark, args.purchases, layout) if args.purchases else ""
+    stages.run_stage(spark, layout, args.name, steps[args.name], source)
     return 0
 
 

@@ -69,23 +69,6 @@ LEGS_SCHEMA = T.StructType(
     ]
 )
 
-# The exported legs table as written by the preparing stage's exporters.
-EXPORT_LEGS_SCHEMA = T.StructType(
-    [
-        T.StructField("nk_ota_localizer_id", T.StringType(), True),
-        T.StructField("fk_contact", T.StringType(), True),
-        T.StructField("place_origin_departure", T.StringType(), True),
-        T.StructField("place_destination_departure", T.StringType(), True),
-        T.StructField("fk_departure_ota_bus_company", T.StringType(), True),
-        T.StructField("gmv_success", T.DoubleType(), True),
-        T.StructField("total_tickets_quantity_success", T.IntegerType(), True),
-        T.StructField("purchase_datetime", T.TimestampNTZType(), True),
-        T.StructField("valor_passagem", T.DoubleType(), True),
-        T.StructField("valor_trecho", T.DoubleType(), True),
-        T.StructField("leg", T.IntegerType(), True),
-    ]
-)
-
 # Exported legs table (exporter names) -> library names.
 EXPORT_TO_LEGS = {
     "nk_ota_localizer_id": "purchase_id",
@@ -101,6 +84,10 @@ EXPORT_TO_LEGS = {
     "leg": "leg",
 }
 LEGS_TO_EXPORT = {v: k for k, v in EXPORT_TO_LEGS.items()}
+EXPORT_LEGS_SCHEMA = T.StructType([T.StructField(LEGS_TO_EXPORT[f.name], f.dataType, True) for f in LEGS_SCHEMA])
+
+# Customer features that are no whole numbers.
+FRACTIONS = ("monetary", "mean_ticket", "mean_gap", "std_ticket")
 
 # Exported customer table (exporter names) -> library names.
 EXPORT_TO_CUSTOMERS = {
@@ -118,6 +105,10 @@ EXPORT_TO_CUSTOMERS = {
     "cluster": "segment",
 }
 CUSTOMERS_TO_EXPORT = {v: k for k, v in EXPORT_TO_CUSTOMERS.items()}
+EXPORT_CUSTOMERS_SCHEMA = T.StructType([
+    T.StructField(name, T.StringType() if name in ("fk_contact", "cluster") else T.DoubleType() if column in FRACTIONS else T.LongType(), True)
+    for name, column in EXPORT_TO_CUSTOMERS.items()
+])
 
 CUSTOMER_FEATURE_COLUMNS = [
     "customer",
@@ -133,6 +124,23 @@ CUSTOMER_FEATURE_COLUMNS = [
     "n_weekdays",
 ]
 
+# The repurchase table and the held-out route predictions, library names -> exporter names.
+REPURCHASE_TO_EXPORT = {
+    "customer": "fk_contact",
+    "recency": "recencia",
+    "frequency": "frequencia",
+    "monetary": "monetario",
+    "buy_7d": "preve_comprar_7_dias",
+    "buy_30d": "preve_comprar_30_dias",
+    "min_gap": "dias_ate_proxima",
+}
+PREDICTIONS_TO_EXPORT = {
+    "customer": "fk_contact",
+    "actual_route": "trecho_real",
+    "predicted_route": "trecho_previsto",
+    "segment": "cluster",
+}
+
 # Features used to fence outliers and to cluster customers.
 CLUSTER_FEATURES = ["recency", "frequency", "monetary", "mean_ticket", "n_destinations", "n_carriers"]
 

@@ -37,6 +37,24 @@ def trailing_window(
     return df.where((F.col(ts) > lower) & (F.col(ts) <= anchor))
 
 
+def latest_purchase(purchases: DataFrame) -> dt.datetime | None:
+    """The latest valid purchase time; None without any."""
+    return purchase_timestamp(purchases).agg(F.max("ts")).first()[0]
+
+
+def recent_purchases(purchases: DataFrame, days: int = HISTORY_DAYS, as_of: dt.datetime | None = None) -> DataFrame:
+    """Purchases of the ``days`` up to ``as_of`` (by default, the latest purchase), with their time ``ts``.
+
+    The limits hold for the text of the date too, so files and row groups of other years are not read.
+    """
+    as_of = as_of or latest_purchase(purchases)
+    if as_of is None:
+        return purchase_timestamp(purchases).where(F.lit(False))
+    first, last = (as_of - dt.timedelta(days=days)).date().isoformat(), as_of.date().isoformat()
+    near = purchases.where(F.col("date_purchase").between(first, last))
+    return trailing_window(purchase_timestamp(near), "ts", days, as_of)
+
+
 def paid_purchases(df: DataFrame, amount: str = "gmv_success") -> DataFrame:
     """Keep rows whose amount is a number greater than 0 (NULL, NaN, zero and refunds drop)."""
     a = F.col(amount)
@@ -122,9 +140,7 @@ def clean_legs(
     return_leg: str = "actual",
 ) -> DataFrame:
     """Raw purchases -> legs: timestamp, trailing window, paid only, prices, unfold."""
-    timed = purchase_timestamp(purchases)
-    windowed = trailing_window(timed, "ts", days, as_of)
-    paid = paid_purchases(windowed)
+    paid = paid_purchases(recent_purchases(purchases, days, as_of))
     priced = with_leg_value(with_ticket_price(paid))
     return unfold_legs(priced, return_leg)
 

@@ -108,10 +108,11 @@ def label_segments(customers: DataFrame, rule_names: DataFrame, table_names: Dat
     back to the segment id.  Segments stay keyed by id even when names repeat.
     """
     rules = rule_names.select("segment", F.col("segment_name").alias("rule_name"))
-    out = customers.select("customer", "segment").join(rules, "segment", "left")
+    # One row for each segment, so the customers need not be shuffled by a handful of keys.
+    out = customers.select("customer", "segment").join(F.broadcast(rules), "segment", "left")
     if table_names is not None:
         fixed = table_names.select("segment", F.col("segment_name").alias("_table_name"))
-        out = out.join(fixed, "segment", "left")
+        out = out.join(F.broadcast(fixed), "segment", "left")
         table_name = F.coalesce(F.col("_table_name"), F.col("segment"))
     else:
         table_name = F.col("segment")
@@ -170,7 +171,8 @@ def segment_box_stats(
         (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("_lo"),
         (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
-    joined = stacked.join(fences, ["segment", "feature"], "inner")
+    # A row for each segment and feature.
+    joined = stacked.join(F.broadcast(fences), ["segment", "feature"], "inner")
     v = F.col("value")
     return joined.groupBy("segment", "feature").agg(
         F.count(F.lit(1)).alias("n"),
@@ -270,19 +272,20 @@ def segment_density(
         lo = F.when(F.col("feature") == f, F.lit(ranges[f][0])).otherwise(lo)
         hi = F.when(F.col("feature") == f, F.lit(ranges[f][1])).otherwise(hi)
     step = (hi - lo) / F.lit(grid - 1)
-    points = weights.join(params, ["segment", "feature"], "inner").select(
-        "segment", "feature", "value", "_w", "_n", "_total", "_h",
-        F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("i"),
-    ).withColumn("x", lo + F.col("i") * step)
-    z = (F.col("x") - F.col("value")) / F.col("_h")
-    summed = points.groupBy("segment", "feature", "i", "x").agg(
-        F.sum(F.col("_w") * F.exp(-0.5 * z * z)).alias("_s"),
-        F.first("_n").alias("_n"),
-        F.first("_total").alias("_total"),
-        F.first("_h").alias("_h"),
+    points = weights.join(F.broadcast(params), ["segment", "feature"]).withColumn("_lo", lo).withColumn("_step", step)
+
+    def kernel(i: int) -> Column:
+        z = (F.col("_lo") + i * F.col("_step") - F.col("value")) / F.col("_h")
+        return F.sum(F.col("_w") * F.exp(-0.5 * z * z))
+
+    # One sum for each grid point: a group's values meet the whole grid without becoming rows of their own.
+    summed = points.groupBy("segment", "feature", "_n", "_total", "_h", "_lo", "_step").agg(
+        F.array(*[kernel(i) for i in range(grid)]).alias("_sums")
     )
     density = (F.col("_n") / F.col("_total")) / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))) * F.col("_s")
-    return summed.select("segment", "feature", F.col("i").cast("int").alias("i"), "x", density.alias("density"))
+    return summed.select("*", F.posexplode("_sums").alias("i", "_s")).select(
+        "segment", "feature", "i", (F.col("_lo") + F.col("i") * F.col("_step")).alias("x"), density.alias("density")
+    )
 
 
 def sample_inliers(profiles: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED, key: str = "fk_contact", segment: str = "cluster") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.columns import CLUSTER_FEATURES, NUMERIC_CUSTOMER_COLUMNS
+from farelane.columns import CLUSTER_FEATURES, NUMERIC_CUSTOMER_COLUMNS, UNKNOWN_CUSTOMER
 from farelane.functions import finite_or_zero
 from farelane.operators.ranking import approx_quantiles_wide, exact_quantiles_wide
 from farelane.session import checkpointed, partitions_for
@@ -225,8 +225,8 @@ def _assign(points: DataFrame, centers: list[list[float]], features: Sequence[st
     return _nearest(centers, features).getField("i")
 
 
-def _polish(points: DataFrame, centers: list[list[float]], features: Sequence[str]):
-    """Lloyd steps until assignments stop changing, so each point is nearest its own mean.
+def _polish(points: DataFrame, centers: list[list[float]], features: Sequence[str]) -> list[list[float]]:
+    """The centres after Lloyd steps until assignments stop changing, so each point is nearest its own mean.
 
     Every step that moves a point lowers the total distance, so the steps end.  One
     that moves points without lowering it only swaps ties that rounding makes.
@@ -242,7 +242,7 @@ def _polish(points: DataFrame, centers: list[list[float]], features: Sequence[st
         step = points.agg(F.count_if(new["i"] != old).alias("n"), F.sum(new["d"]).alias("total")).first()
         centers = moved
         if not step["n"] or step["total"] >= total:
-            return points.withColumn("_k", new["i"]), centers
+            return centers
         total = step["total"]
 
 
@@ -291,16 +291,36 @@ def kmeans_segments(
         models = list(pool.map(fit, [seed + i for i in range(starts)]))
     best = min(models, key=lambda m: m.summary.trainingCost)
     centers = [list(map(float, c)) for c in best.clusterCenters()]
-    assigned, centers = _polish(scaled, centers, features)
-    labelled = assigned.select(
-        "customer", F.concat(F.lit("cluster_"), (F.col("_k") + 1).cast("string")).alias("segment")
-    )
+    centers = _polish(points, centers, features)
+    cluster = _assign(scaled, centers, features)
+    labelled = scaled.select("customer", F.concat(F.lit("cluster_"), (cluster + 1).cast("string")).alias("segment"))
     points.unpersist()
     return Segmentation(
         labelled.unionByName(outliers), best, stats, best.summary.trainingCost, centers, fences, list(features)
     )
 
 
+def segment_moves(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """``customer, old_segment, new_segment`` of every customer in either ``customer, segment`` table."""
+    old, new = (df.select("customer", F.col("segment").alias(name)) for df, name in ((earlier, "old_segment"), (current, "new_segment")))
+    return old.join(new, "customer", "full")
+
+
+def attach_segment(rows: DataFrame, segments: DataFrame | None) -> DataFrame:
+    """``rows`` with their customer's ``segment``; null for customers without one, or if there are no segments.
+
+    The anonymous customer can hold a large share of the rows.  These take the segment from
+    that customer's own entry, so no task has to pair them all.
+    """
+    if segments is None:
+        return rows.withColumn("segment", F.lit(None).cast("string"))
+    anonymous = F.col("customer") == UNKNOWN_CUSTOMER
+    # One customer's entry: a single row, as customers are unique in a segmented table.
+    entry = F.broadcast(segments.where(anonymous))
+    others = rows.where(~F.coalesce(anonymous, F.lit(False)))
+    return others.join(segments.where(~anonymous), "customer", "left").unionByName(rows.where(anonymous).join(entry, "customer", "left"))
+
+
 def sanitize_features(customers: DataFrame, columns: Sequence[str] = NUMERIC_CUSTOMER_COLUMNS) -> DataFrame:
     """The numeric columns as doubles with NULL, NaN and +/-infinity replaced by 0."""
     return customers.select("customer", *[finite_or_zero(c).alias(c) for c in columns])

@@ -13,7 +13,9 @@ from farelane.columns import CUSTOMERS_TO_EXPORT, NUMERIC_CUSTOMER_COLUMNS
 from farelane.operators import customers as cust
 from farelane.operators import profiles as prof
 from farelane.operators import segments as seg
-from farelane.sources import read_customer_profiles, read_segment_names, read_table
+from farelane.plans import stages
+from farelane.session import scratch_path
+from farelane.sources import path_exists, read_customer_profiles, read_segment_names, read_table, table_path
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,10 @@ def count_non_finite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seg.kmeans_segments(profiles(spark, data_dir)).segments
+    """``customer, segment``; the fences, scaling and cluster means are saved for later customers."""
+    segmentation = seg.kmeans_segments(profiles(spark, data_dir))
+    segmentation.save(scratch_path(spark, "segmentation"))
+    return segmentation.segments
 
 
 def repurchase_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +71,12 @@ def name_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.segment_profile(profiles(spark, data_dir))
+    """Stage four: writes the profile, each customer's segment names and the chart tables, and returns the profile."""
+    if not path_exists(spark, table_path(data_dir, "customer_profiles")):
+        raise FileNotFoundError(f"There is no customer_profiles table in {data_dir}")
+    layout = stages.RunLayout(scratch_path(spark, "profile"))
+    stages.profile_stage(spark, layout, profiles(spark, data_dir))
+    return spark.read.parquet(layout.path("profile"))
 
 
 def label_segments(spark: SparkSession, data_dir: str) -> DataFrame:

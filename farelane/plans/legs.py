@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from farelane.columns import CUSTOMER_FEATURE_COLUMNS, HISTORY_ORDER, LEG_COLUMNS, LEGS_TO_EXPORT, MODEL_CATEGORICAL_FEATURES
 from farelane.functions import month_of, route_key, weekday_of
 from farelane.operators import customers as cust
+from farelane.operators import flows
 from farelane.operators import history as hist
 from farelane.operators import metrics as met
 from farelane.operators import models as mdl
-from farelane.operators import prepare as prep
 from farelane.operators import sampling as smp
+from farelane.operators import segments as seg
 from farelane.operators import training as trn
 from farelane.operators.ranking import number_rows
-from farelane.session import checkpointed, scratch_path
-from farelane.sources import read_customer_profiles, read_trip_legs
+from farelane.plans import stages
+from farelane.session import checkpoint_dir, scratch_path
+from farelane.sources import read_customer_profiles, read_trip_legs, table_path
 
 KEY = ["purchase_id", "leg", "customer", "ts"]
 
@@ -70,8 +72,10 @@ def legs_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repurchase_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage two's repurchase table."""
-    return cust.repurchase_table(legs(spark, data_dir))
+    """Stage two: writes the repurchase table and returns it."""
+    layout = stages.RunLayout(scratch_path(spark, "repurchase"))
+    stages.repurchase_stage(spark, layout, legs(spark, data_dir))
+    return spark.read.parquet(layout.path("repurchase"))
 
 
 def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -216,14 +220,9 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return trn.encode_categories(history(spark, data_dir), MODEL_CATEGORICAL_FEATURES)
 
 
-def split_rows(spark: SparkSession, data_dir: str, within_window: bool = False, history_rows: DataFrame | None = None) -> DataFrame:
+def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows with a top-20 target and their train / test flag."""
-    if history_rows is None:
-        source = legs(spark, data_dir)
-        if within_window:
-            source = prep.trailing_window(source)
-        history_rows = hist.history_features(source)
-    return trn.stratified_split(hist.keep_top_routes(history_rows))
+    return trn.stratified_split(hist.keep_top_routes(history(spark, data_dir)))
 
 
 def encode_route_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,57 +237,52 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return trn.standardize_table(split_rows(spark, data_dir))
 
 
-def _fitted(
-    spark: SparkSession,
-    data_dir: str,
-    within_window: bool = False,
-    save: bool = True,
-    history_rows: DataFrame | None = None,
-):
-    rows = split_rows(spark, data_dir, within_window, history_rows).cache()
-    models, stats = mdl.fit_next_purchase_models(rows)
-    if save:
-        models.save(scratch_path(spark, "models"))
-    return rows, models, stats
+def fitted_run(spark: SparkSession, data_dir: str, within_window: bool = False) -> stages.RunLayout:
+    """Stage three's outputs for the current legs table: models, predictions, metrics and scores.
+
+    They are kept under the checkpoint folder by the table's version, so jobs of one
+    session share one fit.  A changed table is fitted anew.
+    """
+    source = stages.input_version(spark, table_path(data_dir, "trip_legs"))
+    name = f"farelane-next-purchase-{'window-' if within_window else ''}{source}"
+    layout = stages.RunLayout(f"{checkpoint_dir(spark).rstrip('/')}/{name}")
+    if not stages.stage_done(spark, layout, "next_purchase", source):
+        def fit() -> None:
+            stages.next_purchase_stage(spark, layout, legs(spark, data_dir), within_window=within_window)
+
+        stages.run_stage(spark, layout, "next_purchase", fit, source)
+    return layout
+
+
+def _predictions(spark: SparkSession, data_dir: str, within_window: bool = False) -> DataFrame:
+    return spark.read.parquet(fitted_run(spark, data_dir, within_window).path("predictions"))
 
 
 def fit_next_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out route predictions of the fitted classifier."""
-    rows, models, _ = _fitted(spark, data_dir)
-    out = mdl.predict_holdout(models, rows)
-    return out.select("purchase_id", "leg", "customer", "actual_route", "predicted_route")
+    return _predictions(spark, data_dir).select("purchase_id", "leg", "customer", "actual_route", "predicted_route")
 
 
 def fit_days_to_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out days-to-next predictions of the fitted regressor."""
-    rows, models, _ = _fitted(spark, data_dir)
-    out = mdl.predict_holdout(models, rows)
-    return out.select("purchase_id", "leg", "customer", "actual_days", "predicted_days")
+    return _predictions(spark, data_dir).select("purchase_id", "leg", "customer", "actual_days", "predicted_days")
 
 
-def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer with two or more legs scored by the fitted models."""
-    history_rows = history(spark, data_dir).transform(checkpointed)
-    _, models, _ = _fitted(spark, data_dir, history_rows=history_rows)
-    return mdl.score_customers(models, hist.customer_snapshot(history_rows))
+def score_customers(spark: SparkSession, data_dir: str, customers: DataFrame | None = None) -> DataFrame:
+    """Every customer with two or more legs, or those of a given list, scored by the saved models."""
+    layout = fitted_run(spark, data_dir)
+    models = mdl.NextPurchaseModels.load(layout.path("models"))
+    return mdl.score_customers(models, hist.customer_snapshot(spark.read.parquet(layout.path("history"))), customers)
 
 
 def score_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the ten customers with the most legs (those with two or more legs)."""
-    history_rows = history(spark, data_dir).transform(checkpointed)
-    _, models, _ = _fitted(spark, data_dir, history_rows=history_rows)
-    snapshot = hist.customer_snapshot(history_rows)
-    top = top_customers(spark, data_dir).select("customer")
-    return mdl.score_customers(models, snapshot, top)
+    return score_customers(spark, data_dir, top_customers(spark, data_dir).select("customer"))
 
 
 def holdout_route_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-route precision, recall, F1 and support of the fitted classifier on its hold-out rows."""
-    rows, models, _ = _fitted(spark, data_dir, within_window=True, save=False)
-    pred = mdl.predict_holdout(models, rows)
-    return met.classification_report(
-        pred.select(F.col("actual_route").alias("actual"), F.col("predicted_route").alias("predicted"))
-    )
+    return spark.read.parquet(fitted_run(spark, data_dir, within_window=True).path("metrics/route_report"))
 
 
 def holdout_report_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,25 +291,21 @@ def holdout_report_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     Segments come from the customer table; legs of customers without a
     profile form one group with a NULL segment.
     """
-    rows, models, _ = _fitted(spark, data_dir, within_window=True, save=False)
-    pred = mdl.predict_holdout(models, rows).select(
+    routes = _predictions(spark, data_dir, within_window=True).select(
         "customer", F.col("actual_route").alias("actual"), F.col("predicted_route").alias("predicted")
     )
     segments = read_customer_profiles(spark, data_dir).select("customer", "segment")
-    return met.classification_report(pred.join(segments, "customer", "left"), group=["segment"])
+    return met.classification_report(seg.attach_segment(routes, segments), group=["segment"])
 
 
 def holdout_days_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """``n, rmse`` of the fitted days-to-next regressor on its hold-out rows."""
-    rows, models, _ = _fitted(spark, data_dir, within_window=True, save=False)
-    pred = mdl.predict_holdout(models, rows)
-    return met.rmse(pred.select(F.col("actual_days").alias("actual"), F.col("predicted_days").alias("predicted")))
+    return spark.read.parquet(fitted_run(spark, data_dir, within_window=True).path("metrics/days_rmse"))
 
 
 def next_purchase_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage three's held-out predictions (rows within 365 days of the latest leg)."""
-    rows, models, _ = _fitted(spark, data_dir, within_window=True)
-    return mdl.predict_holdout(models, rows)
+    return _predictions(spark, data_dir, within_window=True).drop("segment")
 
 
 # --- evaluation on deterministic stand-in predictions ------------------------------
@@ -336,8 +326,7 @@ def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     routes = _stand_in_routes(spark, data_dir)
     segments = read_customer_profiles(spark, data_dir).select("customer", "segment")
-    with_segment = routes.join(segments, "customer", "left")
-    return met.classification_report(with_segment, group=["segment"])
+    return met.classification_report(seg.attach_segment(routes, segments), group=["segment"])
 
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,4 +341,9 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """``purchase_id, leg, customer, ts, segment`` for every leg (NULL without a profile)."""
     segments = read_customer_profiles(spark, data_dir).select("customer", "segment")
-    return legs(spark, data_dir).select(*KEY).join(segments, "customer", "left").select(*KEY, "segment")
+    return seg.attach_segment(legs(spark, data_dir).select(*KEY), segments).select(*KEY, "segment")
+
+
+def route_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs, tickets, value, customers and carriers of each route and month, and the traffic the other way."""
+    return flows.route_flows(legs(spark, data_dir))

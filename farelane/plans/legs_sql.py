@@ -303,3 +303,23 @@ FROM KEPT"""
 RMSE_SQL = f"""WITH {HISTORY_CTE}
 SELECT count(*) AS n, sqrt(avg((days_to_next - prior_mean_gap) * (days_to_next - prior_mean_gap))) AS rmse
 FROM LAB"""
+
+ROUTE_FLOWS_SQL = f"""WITH {LEGS_CTE},
+M AS (SELECT *, CAST(date_trunc('month', ts) AS DATE) AS month FROM L),
+R AS (
+  SELECT month, origin, destination, count(*) AS n_legs, coalesce(sum(tickets), 0) AS n_tickets,
+         coalesce(sum(leg_value * tickets) FILTER (NOT isnan(leg_value * tickets)), 0) AS value,
+         count(DISTINCT customer) AS n_customers, count(DISTINCT carrier) AS n_carriers
+  FROM M GROUP BY month, origin, destination
+),
+K AS (
+  SELECT month, origin, destination, carrier, count(*) AS n,
+         row_number() OVER (PARTITION BY month, origin, destination ORDER BY count(*) DESC, carrier) AS place
+  FROM M WHERE carrier IS NOT NULL GROUP BY month, origin, destination, carrier
+)
+SELECT R.*, K.carrier AS main_carrier, K.n / R.n_legs AS main_share, coalesce(B.n_legs, 0) AS n_back
+FROM R
+LEFT JOIN K ON place = 1 AND K.month IS NOT DISTINCT FROM R.month AND K.origin IS NOT DISTINCT FROM R.origin
+  AND K.destination IS NOT DISTINCT FROM R.destination
+LEFT JOIN R B ON B.month IS NOT DISTINCT FROM R.month AND B.origin IS NOT DISTINCT FROM R.destination
+  AND B.destination IS NOT DISTINCT FROM R.origin"""

@@ -6,17 +6,22 @@ collected.  They cover stage one step by step and the raw-to-repurchase slice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.columns import CUSTOMER_FEATURE_COLUMNS, LEG_COLUMNS
+from farelane.functions import is_round_trip
+from farelane.operators import audit
 from farelane.operators import customers as cust
 from farelane.operators import prepare as prep
 from farelane.operators import profiles as prof
 from farelane.operators import pseudonyms as pseudo
 from farelane.operators import segments as seg
-from farelane.sources import read_purchases, table_path
-from farelane.session import checkpointed
+from farelane.plans import stages
+from farelane.session import checkpointed, scratch_path
+from farelane.sources import read_purchases, table_path, write_table
 
 PURCHASES = "ticket_purchases"
 
@@ -43,8 +48,7 @@ def purchase_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """``purchase_id, customer, ts, amount, tickets`` of purchases in the 365 days to the latest one."""
-    windowed = prep.trailing_window(prep.purchase_timestamp(load_purchases(spark, data_dir)))
-    return windowed.select(
+    return prep.recent_purchases(load_purchases(spark, data_dir)).select(
         F.col("nk_ota_localizer_id").alias("purchase_id"),
         F.col("fk_contact").alias("customer"),
         "ts",
@@ -107,9 +111,10 @@ def customer_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage one's pseudonymized legs."""
-    legs, _ = pseudo.pseudonymize(raw_legs(spark, data_dir))
-    return legs.select(*LEG_COLUMNS)
+    """Stage one's pseudonymized legs, read back from the table that it writes beside the three dictionaries."""
+    layout = stages.RunLayout(scratch_path(spark, "legs"))
+    stages.write_legs(spark, table_path(data_dir, PURCHASES), layout)
+    return layout.legs(spark).select(*LEG_COLUMNS)
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,12 +123,10 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_and_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage one end to end: pseudonymized customers with features and k-means segments."""
-    legs, _ = pseudo.pseudonymize(raw_legs(spark, data_dir))
-    # The pseudonymized legs feed a ranking that reads its input twice: materialise them once.
-    features = cust.customer_features(legs.transform(checkpointed)).transform(checkpointed)
-    segmentation = seg.kmeans_segments(features, checkpoint_input=False)
-    return features.join(segmentation.segments, "customer", "inner").select(*CUSTOMER_FEATURE_COLUMNS, "segment")
+    """Stage one end to end: writes legs, dictionaries, customers and the fit, and returns the segmented customers."""
+    layout = stages.RunLayout(scratch_path(spark, "prepare"))
+    stages.prepare_stage(spark, table_path(data_dir, PURCHASES), layout)
+    return layout.customers(spark).select(*CUSTOMER_FEATURE_COLUMNS, "segment")
 
 
 def repurchase_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +140,32 @@ def raw_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     outliers = seg.iqr_outliers(features)
     segmented = prof.stand_in_segments(features, outliers)
     return prof.segment_profile(segmented)
+
+
+def segment_moves(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """``customer, old_segment, new_segment``: segments of ``days`` ago, and where the saved fit puts today's customers."""
+    purchases = load_purchases(spark, data_dir)
+    as_of = prep.latest_purchase(purchases)
+    until = F.col("ts") <= F.lit(as_of and as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
+    earlier = prep.purchase_timestamp(purchases).where(until).drop("ts")
+    features = cust.customer_features(prep.clean_legs(earlier)).transform(checkpointed)
+    fitted, saved = seg.kmeans_segments(features, checkpoint_input=False), scratch_path(spark, "segmentation")
+    fitted.save(saved)
+    current = cust.customer_features(prep.clean_legs(purchases)).transform(checkpointed)
+    return seg.segment_moves(fitted.segments, seg.Segmentation.load(spark, saved).assign(current))
+
+
+def repurchase_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repurchase rules applied at the start of every past month, against what customers then bought."""
+    purchases = load_purchases(spark, data_dir)
+    paid = prep.purchase_timestamp(prep.paid_purchases(purchases)).select(
+        F.coalesce("fk_contact", F.lit("0")).alias("customer"), "ts", F.when(is_round_trip("place_origin_return"), 2).otherwise(1).alias("n_legs")
+    )
+    return cust.repurchase_backtest(paid, prep.latest_purchase(purchases) or dt.datetime.min + dt.timedelta(days=365))
+
+
+def audit_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``purchase_id, problem`` of every unsound purchase row; the rows themselves go to a quarantine table."""
+    audited = audit.audited_purchases(load_purchases(spark, data_dir)).transform(checkpointed)
+    write_table(audit.quarantined_purchases(audited), scratch_path(spark, "quarantine"))
+    return audit.purchase_problems(audited)

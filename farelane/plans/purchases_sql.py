@@ -209,3 +209,55 @@ SELECT segment, n_customers, CAST(median_recency AS DOUBLE) AS median_recency,
             WHEN median_frequency = 1 THEN 'Clientes de baixo valor'
             ELSE 'Outros' END AS segment_name
 FROM MED"""
+
+REPURCHASE_BACKTEST_SQL = f"""WITH {RAW_CTE},
+A AS (SELECT max(ts) AS latest FROM P),
+B AS (
+  SELECT coalesce(fk_contact, '0') AS customer, ts, CASE WHEN is_round_trip THEN 2 ELSE 1 END AS n_legs
+  FROM P WHERE gmv_success > 0 AND NOT isnan(gmv_success) AND ts IS NOT NULL
+),
+C AS (
+  SELECT unnest(generate_series(
+    date_trunc('month', (SELECT min(ts) FROM B)), (SELECT latest FROM A), INTERVAL 1 MONTH)) AS c
+),
+K AS (SELECT c FROM C, A WHERE c + INTERVAL 30 DAY <= latest),
+F AS (
+  SELECT c, customer, {_days('max(ts)', 'c')} AS recency, sum(n_legs) AS frequency
+  FROM K JOIN B ON ts > c - INTERVAL 365 DAY AND ts <= c GROUP BY c, customer
+),
+H AS (SELECT 7 AS horizon, 3 AS most UNION ALL SELECT 30, 15),
+J AS (
+  SELECT c, horizon, recency <= most OR frequency >= 2 AS flagged,
+         EXISTS (SELECT 1 FROM B WHERE B.customer = F.customer AND B.ts > c AND B.ts <= c + horizon * INTERVAL 1 DAY) AS bought
+  FROM F, H
+),
+N AS (
+  SELECT CAST(c AS DATE) AS cutoff, horizon, count(*) AS n_customers, count(*) FILTER (flagged) AS n_flagged,
+         count(*) FILTER (bought) AS n_bought, count(*) FILTER (flagged AND bought) AS n_hits
+  FROM J GROUP BY c, horizon
+)
+SELECT *, CASE WHEN n_flagged = 0 THEN 0 ELSE n_hits / n_flagged END AS precision,
+       CASE WHEN n_bought = 0 THEN 0 ELSE n_hits / n_bought END AS recall
+FROM N"""
+
+AUDIT_PURCHASES_SQL = f"""WITH {RAW_CTE},
+Q AS (
+  SELECT *, row_number() OVER (PARTITION BY {PURCHASE_COLUMNS_SQL}) AS copy,
+         hash(({PURCHASE_COLUMNS_SQL})) AS variant
+  FROM P
+),
+V AS (SELECT nk_ota_localizer_id AS id, count(DISTINCT variant) AS variants FROM Q GROUP BY 1),
+G AS (
+  SELECT Q.*, variants, coalesce(place_origin_return, '') NOT IN ('', '0') AS goes_from,
+         coalesce(place_destination_return, '') NOT IN ('', '0') AS goes_to
+  FROM Q JOIN V ON nk_ota_localizer_id IS NOT DISTINCT FROM id
+)
+SELECT nk_ota_localizer_id AS purchase_id, 'time' AS problem FROM G WHERE ts IS NULL
+UNION ALL SELECT nk_ota_localizer_id, 'customer' FROM G WHERE coalesce(fk_contact, '') = ''
+UNION ALL SELECT nk_ota_localizer_id, 'place' FROM G
+  WHERE coalesce(place_origin_departure, '') = '' OR coalesce(place_destination_departure, '') = ''
+UNION ALL SELECT nk_ota_localizer_id, 'return' FROM G WHERE goes_from <> goes_to
+UNION ALL SELECT nk_ota_localizer_id, 'amount' FROM G WHERE gmv_success IS NULL OR NOT isfinite(gmv_success)
+UNION ALL SELECT nk_ota_localizer_id, 'tickets' FROM G WHERE coalesce(total_tickets_quantity_success, 0) < 1
+UNION ALL SELECT nk_ota_localizer_id, 'copy' FROM G WHERE copy > 1
+UNION ALL SELECT nk_ota_localizer_id, 'conflict' FROM G WHERE variants > 1"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelane.columns import PURCHASE_COLUMNS
+from farelane.sources.tables import read_csv
 
 
 def check_required_columns(schema: T.StructType | DataFrame, required=PURCHASE_COLUMNS) -> None:
@@ -51,14 +52,7 @@ def read_purchases(spark: SparkSession, path: str, fmt: str | None = None) -> Da
     """
     fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        raw = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("mode", "PERMISSIVE")
-            # An empty field is null; with the default an empty text in quotes would be null too.
-            .option("nullValue", "\\N")
-            .csv(path)
-        )
+        raw = read_csv(spark, path)
     else:
         raw = spark.read.format(fmt).load(path)
     return select_purchases(raw)

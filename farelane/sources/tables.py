@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelane.columns import EXPORT_TO_CUSTOMERS, EXPORT_TO_LEGS
 
@@ -84,23 +87,41 @@ def output_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def read_stage_output(spark: SparkSession, path: str, what: str) -> DataFrame:
-    """Read a stage's Parquet output, failing clearly when it is missing or incomplete."""
+def read_stage_output(spark: SparkSession, path: str, what: str, csv_schema: T.StructType | None = None) -> DataFrame:
+    """Read a stage's output, failing clearly when it is missing or incomplete.  With ``csv_schema`` it is CSV text."""
     if not output_complete(spark, path):
         raise FileNotFoundError(
             f"The {what} table is missing or incomplete at {path}; run the stage that writes it first."
         )
-    return spark.read.parquet(path)
+    return read_csv(spark, path, csv_schema) if csv_schema else spark.read.parquet(path)
+
+
+#: Comma-separated text that keeps every value: quotes are doubled, a null is an empty field and an empty text is ``""``.
+CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
 
+#: A file with line breaks inside its fields is read by one task, so written files stay small.
+CSV_ROWS_PER_FILE = 1_000_000
 
-#: CSV output keeps white space; a null is an empty field and an empty text is ``""``.
-CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read headed comma-separated text, fields by name: as ``schema`` declares them, else all as text.
+
+    Line breaks, quotes, backslashes and white space inside fields are kept.  An empty field is null, ``""`` an empty text.
+    """
+    # Spark also makes null of texts that equal its mark for null, so the mark is one that no file can hold.
+    options = {**CSV_OPTIONS, "multiLine": True, "nullValue": uuid.uuid4().hex, "emptyValue": ""}
+    text = spark.read.options(**options).csv(path)
+    return text if schema is None else text.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path``, replacing an earlier output (CSV gets a header)."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` to ``path``, replacing an earlier output.  ``read_csv`` reads back what is written as ``csv``."""
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        # As text a time has the digits that it needs, no more and no fewer.
+        times = {f.name: F.col(f.name).cast("string") for f in df.schema if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType))}
+        df.withColumns(times).write.mode("overwrite").options(**CSV_OPTIONS, nullValue="", maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
     else:
-        writer.format(fmt).save(path)
+        df.write.mode("overwrite").format(fmt).save(path)

@@ -72,20 +72,33 @@ def carrier_dictionary(legs: DataFrame) -> DataFrame:
     return _first_seen_dictionary(legs, ["carrier"], UNKNOWN_CARRIERS, "carrier", "empresa_")
 
 
+def _ranked_dictionary(legs: DataFrame, column: str, prefix: str, keep: tuple[str, ...]) -> DataFrame:
+    """``column`` -> ``prefix`` and the value's rank in code-point order."""
+    distinct = legs.select(column).where(F.col(column).isNotNull() & ~F.col(column).isin(*keep)).distinct()
+    numbered = number_rows(distinct, [column], name="i")
+    return numbered.select(column, F.concat(F.lit(prefix), F.col("i").cast("string")).alias("label"))
+
+
 def customer_dictionary(legs: DataFrame) -> DataFrame:
     """``customer`` -> ``cliente_i``, ``i`` the rank of the raw id in code-point order.
 
     The anonymous customer ``'0'`` keeps its id and has no entry.
     """
-    distinct = (
-        legs.select("customer")
-        .where(F.col("customer").isNotNull() & (F.col("customer") != UNKNOWN_CUSTOMER))
-        .distinct()
-    )
-    numbered = number_rows(distinct, ["customer"], name="i")
-    return numbered.select(
-        "customer", F.concat(F.lit("cliente_"), F.col("i").cast("string")).alias("label")
-    )
+    return _ranked_dictionary(legs, "customer", "cliente_", (UNKNOWN_CUSTOMER,))
+
+
+def purchase_dictionary(legs: DataFrame) -> DataFrame:
+    """``purchase_id`` -> ``compra_i``, ``i`` the rank of the raw id in code-point order."""
+    return _ranked_dictionary(legs, "purchase_id", "compra_", ())
+
+
+def hide_purchase_ids(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Legs whose purchase ids are pseudonyms, and their dictionary, for tables that leave the company.
+
+    A purchase's legs keep an id in common, so purchases can still be counted and legs paired.
+    """
+    dictionary = purchase_dictionary(legs).transform(checkpointed)
+    return _replace(legs, "purchase_id", dictionary, "purchase_id", size_checked=False).select(*legs.columns), dictionary
 
 
 def build_dictionaries(legs: DataFrame) -> Dictionaries:

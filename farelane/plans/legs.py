@@ -88,7 +88,10 @@ def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legs in history order with ``pos`` numbering the rows (distributed numbering)."""
+    """The legs in history order with ``pos`` numbering the rows.
+
+    The numbering deals the rows over tasks in order and keeps them so: they need no second sort.
+    """
     ordered = number_rows(legs(spark, data_dir), ["customer", *HISTORY_ORDER], name="pos")
     renamed = ordered.select("pos", *[F.col(c).alias(LEGS_TO_EXPORT[c]) for c in LEG_COLUMNS])
     return renamed.select(
@@ -104,7 +107,7 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "valor_passagem",
         "valor_trecho",
         "leg",
-    ).orderBy("pos")
+    )
 
 
 # --- per-leg features ----------------------------------------------------------------

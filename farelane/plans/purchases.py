@@ -110,6 +110,11 @@ def customer_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudo.customer_dictionary(raw_legs(spark, data_dir))
 
 
+def purchase_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``purchase_id, label`` dictionary of purchases."""
+    return pseudo.purchase_dictionary(raw_legs(spark, data_dir))
+
+
 def prepare_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one's pseudonymized legs, read back from the table that it writes beside the three dictionaries."""
     layout = stages.RunLayout(scratch_path(spark, "legs"))

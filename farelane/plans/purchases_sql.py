@@ -261,3 +261,7 @@ UNION ALL SELECT nk_ota_localizer_id, 'amount' FROM G WHERE gmv_success IS NULL
 UNION ALL SELECT nk_ota_localizer_id, 'tickets' FROM G WHERE coalesce(total_tickets_quantity_success, 0) < 1
 UNION ALL SELECT nk_ota_localizer_id, 'copy' FROM G WHERE copy > 1
 UNION ALL SELECT nk_ota_localizer_id, 'conflict' FROM G WHERE variants > 1"""
+
+PURCHASE_PSEUDONYMS_SQL = f"""WITH {RAW_CTE}
+SELECT purchase_id, 'compra_' || row_number() OVER (ORDER BY purchase_id) AS label
+FROM (SELECT DISTINCT purchase_id FROM RL WHERE purchase_id IS NOT NULL)"""

@@ -69,7 +69,8 @@ def test_segment_reports_add_up_to_the_holdout(spark, csv_run):
     segments = {r["customer"]: r["segment"] for r in layout.customers(spark).collect()}
     assert all(r["segment"] == segments[r["customer"]] for r in predictions.collect())
     by_segment = spark.read.parquet(layout.path("metrics/route_report_by_segment"))
-    assert by_segment.agg(F.sum("support")).first()[0] == predictions.count()
+    labels = by_segment.where("label not in ('macro avg', 'weighted avg')")
+    assert labels.agg(F.sum("support")).first()[0] == predictions.count()
 
 
 def test_formats_do_not_mix(spark, csv_run):

@@ -62,6 +62,7 @@ CASES = {
     "rmse": (leg_jobs.rmse, legs_sql.RMSE_SQL),
     "majority_baseline": (leg_jobs.majority_baseline, legs_sql.MAJORITY_BASELINE_SQL),
     "attach_segment": (leg_jobs.attach_segment, legs_sql.ATTACH_SEGMENT_SQL),
+    "purchase_pseudonyms": (purchase_jobs.purchase_pseudonyms, purchases_sql.PURCHASE_PSEUDONYMS_SQL),
     "route_flows": (leg_jobs.route_flows, legs_sql.ROUTE_FLOWS_SQL),
     "repurchase_backtest": (purchase_jobs.repurchase_backtest, purchases_sql.REPURCHASE_BACKTEST_SQL),
     "audit_purchases": (purchase_jobs.audit_purchases, purchases_sql.AUDIT_PURCHASES_SQL),

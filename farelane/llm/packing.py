@@ -13,6 +13,8 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,6 @@ GROUP_TOKENS = 4_000_000
 #: Distinct words whose tokens a worker remembers.
 KNOWN_WORDS = 2_000_000
 
-_SPLIT = "<|endoftext|>"
-
 
 class WordTokens:
     """Token ids of texts, with each distinct word between white space encoded once.
@@ -42,7 +42,6 @@ class WordTokens:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.split_id = self.tokenizer.token_to_id(_SPLIT)
         self.clear()
 
     def clear(self) -> None:
@@ -77,20 +76,19 @@ class WordTokens:
         return self.ids[take], np.concatenate([[0], ends])[found.rows]
 
     def _learn(self, names: np.ndarray, words: list[str]) -> None:
-        ids = np.array(self.tokenizer.encode(f" {_SPLIT} ".join(words), add_special_tokens=False).ids, np.uint32)
-        cuts = np.flatnonzero(ids == self.split_id)
-        if len(cuts) == len(words) - 1:
-            first, last = np.append(0, cuts + 1), np.append(cuts, len(ids))
-        else:  # a word holds the mark itself
-            each = [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-            last = np.cumsum([len(x) for x in each])
-            first = last - [len(x) for x in each]
-            ids = np.array([i for x in each for i in x], np.uint32)
+        each = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, each), np.int64, len(each))
         at = np.searchsorted(self.names, names)
-        self.first = np.insert(self.first, at, first + len(self.ids))
-        self.size = np.insert(self.size, at, last - first)
+        self.first = np.insert(self.first, at, np.cumsum(sizes) - sizes + len(self.ids))
+        self.size = np.insert(self.size, at, sizes)
         self.names = np.insert(self.names, at, names)
-        self.ids = np.concatenate([self.ids, ids])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(each), np.uint32, int(sizes.sum()))])
+
+
+@lru_cache(maxsize=1)
+def _worker_words(definition: str) -> WordTokens:
+    """The words that this worker process knows, kept from one task to the next."""
+    return WordTokens(definition)
 
 
 def sequence_sizes(tokens: int, capacity: int) -> list[int]:
@@ -139,7 +137,7 @@ def pack_documents(
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, held, n_held = WordTokens(definition.value), [], 0
+        words, held, n_held = _worker_words(definition.value), [], 0
         next_sequence = TaskContext.get().partitionId() << 36
         for batch in batches:
             for group in ta.row_groups(batch, "text"):

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from farelane.llm import text_arrays as ta
 from farelane.llm.components import connected_components
-from farelane.session import checkpointed
+from farelane.session import checkpointed, shuffle_partitions
 
 #: Sketches of a text, and runs in each: two texts with similarity 0.8 share none once in 100,000 times.
 SKETCHES, RUNS = 20, 3
@@ -35,6 +36,12 @@ SKETCHES, RUNS = 20, 3
 #: Texts whose runs tell which ones are common, and the most common runs to know.  They set the order of runs alone.
 SAMPLED_TEXTS, COMMON_RUNS = 10_000, 200_000
 
+#: Texts whose ids are sent to every task that looks for their words, at most (some 16 bytes each).
+BROADCAST_TEXTS = 1_000_000
+
+#: Runs that leave a task, or meet in one, at a time.
+PARCEL_RUNS = 2_000_000
+
 #: Texts with one rare run that one task pairs with the others.
 BLOCK = 500
 
@@ -102,60 +109,130 @@ def edits_within(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
     return None
 
 
+@dataclass
+class _Runs:
+    """The words of some texts, and sums for the hashes of their runs."""
+
+    ids: pa.Array
+    words: np.ndarray
+    rows: np.ndarray
+    sums: np.ndarray
+
+    @property
+    def content(self) -> np.ndarray:
+        """A hash of each text's words."""
+        return ta.run_hashes(self.sums, self.rows[:-1], self.rows[1:]).view(np.int64)
+
+    def labelled(self, run: int) -> Iterator[np.ndarray]:
+        """Each text's labelled runs."""
+        for a, b in zip(self.rows[:-1].tolist(), self.rows[1:].tolist(), strict=True):
+            at = np.arange(a, b - run + 1)
+            yield _labelled(ta.run_hashes(self.sums, at, at + run))
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Runs]:
+    for batch in batches:
+        for group in ta.row_groups(batch, "text"):
+            data, starts = ta.text_bytes(group.column("text"))
+            found = ta.find_words(ta.LOWER[data], starts, ta.ALPHANUMERIC)
+            yield _Runs(group.column("id"), found.hashes, found.rows, ta.running_sums(found.hashes))
+
+
 def _sketches(run: int):
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in ta.row_groups(batch, "text"):
-                data, starts = ta.text_bytes(group.column("text"))
-                found = ta.find_words(ta.LOWER[data], starts, ta.ALPHANUMERIC)
-                sums = ta.running_sums(found.hashes)
-                whole = ta.run_hashes(sums, found.rows[:-1], found.rows[1:])
-                sketches, words = [], []
-                for a, b in zip(found.rows[:-1].tolist(), found.rows[1:].tolist(), strict=True):
-                    at = np.arange(a, b - run + 1)
-                    sketches.append(sketch(_labelled(ta.run_hashes(sums, at, at + run))))
-                    words.append(found.hashes[a:b].astype(np.uint32).tobytes())
-                yield pa.record_batch({
-                    "id": group.column("id"),
-                    "content": pa.array(np.where(np.diff(found.rows) > 0, whole.view(np.int64), 0), mask=np.diff(found.rows) == 0),
-                    "sketches": pa.array(sketches, pa.list_(pa.int64())),
-                    "words": pa.array(words, pa.binary()),
-                })
+        for texts in _texts(batches):
+            runs = list(texts.labelled(run))
+            yield pa.record_batch({
+                "id": texts.ids,
+                "content": pa.array(texts.content, mask=np.diff(texts.rows) == 0),
+                "size": pa.array([len(r) for r in runs], pa.int32()),
+                "sketches": pa.array([sketch(r) for r in runs], pa.list_(pa.int64())),
+            })
 
     return each
 
 
-def _first_runs(run: int, similarity: float, common: np.ndarray, counts: np.ndarray):
-    """The runs of each text that stand first by count and hash, one of which any text that links to it has among its own."""
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's words as 32-bit hashes."""
+    for texts in _texts(batches):
+        words = texts.words.astype(np.uint32)
+        yield pa.record_batch({
+            "id": texts.ids,
+            "content": pa.array(texts.content),
+            "words": ta.binary_array(words.view(np.uint8), texts.rows * 4),
+        })
+
+
+def _run_counts(run: int):
+    """Every labelled run of every text."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in ta.row_groups(batch, "text"):
-                data, starts = ta.text_bytes(group.column("text"))
-                found = ta.find_words(ta.LOWER[data], starts, ta.ALPHANUMERIC)
-                sums = ta.running_sums(found.hashes)
-                whole = ta.run_hashes(sums, found.rows[:-1], found.rows[1:])
-                sizes, firsts = [], []
-                for a, b in zip(found.rows[:-1].tolist(), found.rows[1:].tolist(), strict=True):
-                    at = np.arange(a, b - run + 1)
-                    runs = _labelled(ta.run_hashes(sums, at, at + run)).view(np.int64)
-                    if len(common):
-                        near = np.minimum(np.searchsorted(common, runs), len(common) - 1)
-                        order = np.lexsort((runs, np.where(common[near] == runs, counts[near], 0)))
-                    else:
-                        order = np.argsort(runs)
-                    sizes.append(len(runs))
-                    firsts.append(runs[order[: math.floor((1 - similarity) * len(runs) + ROUNDING) + 1]])
-                yield pa.record_batch({
-                    "id": group.column("id"),
-                    "content": pa.array(whole.view(np.int64)),
-                    "size": pa.array(sizes, pa.int32()),
-                    "runs": pa.array(firsts, pa.list_(pa.int64())),
-                })
+        for texts in _texts(batches):
+            yield pa.record_batch({"run": pa.array(np.concatenate([np.zeros(0, np.uint64), *texts.labelled(run)]).view(np.int64))})
 
     return each
 
 
+def _first_runs(run: int, similarity: float, common: np.ndarray, counts: np.ndarray, buckets: int):
+    """The runs of each text that stand first by count and hash, one of which any text that links to it has among its own.
+
+    They leave in parcels: for each bucket of runs the runs in order, and for each of them its text and its place there.
+    """
+
+    def first(runs: np.ndarray) -> np.ndarray:
+        if len(common):
+            near = np.minimum(np.searchsorted(common, runs), len(common) - 1)
+            order = np.lexsort((runs, np.where(common[near] == runs, counts[near], 0)))
+        else:
+            order = np.argsort(runs)
+        return runs[order[: math.floor((1 - similarity) * len(runs) + ROUNDING) + 1]]
+
+    def parcels(runs: np.ndarray, content: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+        order = np.lexsort((content, runs))
+        runs, content, place = runs[order], content[order], place[order]
+        edges = np.searchsorted(((runs >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+        used = np.flatnonzero(np.diff(edges))
+        parts = [slice(edges[b], edges[b + 1]) for b in used]
+        return pa.record_batch({
+            "bucket": pa.array(used, pa.int32()),
+            "runs": pa.array([ta.pack(runs[p]) for p in parts], pa.binary()),
+            "texts": pa.array([content[p].tobytes() for p in parts], pa.binary()),
+            "places": pa.array([ta.pack_small(place[p]) for p in parts], pa.binary()),
+        })
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for texts in _texts(batches):
+            firsts = [first(r.view(np.int64)).view(np.uint64) for r in texts.labelled(run)]
+            sizes = list(map(len, firsts))
+            place = np.concatenate([np.arange(n, dtype=np.uint32) for n in sizes])
+            held.append((np.concatenate(firsts), np.repeat(texts.content, sizes), place))
+            n_held += len(place)
+            if n_held > PARCEL_RUNS:
+                yield parcels(*map(np.concatenate, zip(*held, strict=True)))
+                held, n_held = [], 0
+        if n_held:
+            yield parcels(*map(np.concatenate, zip(*held, strict=True)))
+
+    return each
+
+
+def _shared_runs(key: tuple, parcels: pa.Table) -> pa.Table:
+    """The bucket's runs that stand in different texts, once for each of these."""
+    runs = np.concatenate([ta.unpack(x, np.uint64) for x in parcels["runs"].to_pylist()])
+    content = np.concatenate([np.frombuffer(x, np.int64) for x in parcels["texts"].to_pylist()])
+    place = np.concatenate([ta.unpack_small(x, np.uint32) for x in parcels["places"].to_pylist()])
+    order = np.lexsort((content, runs))
+    runs, content, place = runs[order], content[order], place[order]
+    same_run = runs[1:] == runs[:-1]
+    # Equal texts count once.
+    fresh = np.append(True, ~(same_run & (content[1:] == content[:-1])))
+    runs, content, place = runs[fresh], content[fresh], place[fresh]
+    same_run = runs[1:] == runs[:-1]
+    shared = np.append(False, same_run) | np.append(same_run, False)
+    return pa.table({"run": runs[shared].view(np.int64), "content": content[shared], "place": place[shared].astype(np.int32)})
+
+
 def _verified(run: int, similarity: float):
     def runs_of(words: np.ndarray) -> np.ndarray:
         at = np.arange(max(0, len(words) - run + 1))
@@ -203,9 +280,7 @@ def _likely_pairs(distinct: DataFrame) -> DataFrame:
 def _common_runs(texts: DataFrame, n_texts: int, run: int) -> tuple[np.ndarray, np.ndarray]:
     """Runs that stand in several texts of a sample, in order, and in how many."""
     sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(n_texts // SAMPLED_TEXTS + 1)) == 0)
-    none = np.zeros(0, np.int64)
-    runs = sample.mapInArrow(_first_runs(run, 0.0, none, none), "id long, content long, size int, runs array<long>")
-    counts = runs.select(F.explode("runs").alias("run")).groupBy("run").agg(F.count("*").alias("n")).where("n > 2")
+    counts = sample.mapInArrow(_run_counts(run), "run long").groupBy("run").agg(F.count("*").alias("n")).where("n > 2")
     table = counts.orderBy(F.desc("n"), "run").limit(COMMON_RUNS).toArrow()
     common, n = table.column("run").to_numpy(), table.column("n").to_numpy()
     order = np.argsort(common)
@@ -214,10 +289,11 @@ def _common_runs(texts: DataFrame, n_texts: int, run: int) -> tuple[np.ndarray,
 
 def _pairs_between_classes(texts: DataFrame, n_texts: int, named: DataFrame, run: int, similarity: float) -> DataFrame:
     """All pairs of texts in different components that may share enough runs to link."""
-    firsts = texts.mapInArrow(_first_runs(run, similarity, *_common_runs(texts, n_texts, run)), "id long, content long, size int, runs array<long>")
-    leaders = named.select(F.col("least_id").alias("id"), "content", "component")
-    firsts = checkpointed(firsts.where("size > 0").join(leaders, ["id", "content"]).select("content", "component", "size", "runs"))
-    placed = firsts.select("content", "component", "size", F.posexplode("runs").alias("place", "run"))
+    n_runs = named.agg(F.sum((1 - similarity) * F.col("size") + 1)).first()[0] or 0
+    buckets = max(shuffle_partitions(texts.sparkSession), int(n_runs) // PARCEL_RUNS + 1)
+    sent = texts.mapInArrow(_first_runs(run, similarity, *_common_runs(texts, n_texts, run), buckets), "bucket int, runs binary, texts binary, places binary")
+    shared = sent.groupBy("bucket").applyInArrow(_shared_runs, "run long, content long, place int")
+    placed = checkpointed(shared.join(named.select("content", "component", "size"), "content"))
     open_runs = placed.groupBy("run").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     placed = checkpointed(placed.join(open_runs.select("run", blocks.alias("blocks")), "run").withColumn("left", F.col("size") - F.col("place")))
@@ -240,21 +316,27 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     A text without words stands alone, as does a row without an id (its class is null).
     """
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
-    sketched = texts.mapInArrow(_sketches(run), "id long, content long, sketches array<long>, words binary")
-    listed = checkpointed(sketched.select("id", "content", "sketches"))
-    distinct = listed.where("content is not null").groupBy("content").agg(F.min("id").alias("least_id"), F.first("sketches").alias("sketches"))
+    listed = checkpointed(texts.mapInArrow(_sketches(run), "id long, content long, size int, sketches array<long>"))
+    distinct = listed.where("content is not null").groupBy("content").agg(
+        F.min("id").alias("least_id"), F.first("size").alias("size"), F.first("sketches").alias("sketches")
+    )
 
     def linked(pairs: DataFrame) -> DataFrame:
         # Only texts in some pair are read again, once for each content.
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-        ids = distinct.select("content", F.col("least_id").alias("id")).join(wanted, "content")
-        words = sketched.select("id", "content", "words").join(ids, ["id", "content"]).groupBy("content").agg(F.first("words").alias("words"))
-        words = checkpointed(words)
+        ids = checkpointed(distinct.select("content", F.col("least_id").alias("id")).join(wanted, "content"))
+        chosen = texts
+        if ids.count() <= BROADCAST_TEXTS:
+            # Else the words of all texts are shuffled to find these.
+            ids = F.broadcast(ids)
+            chosen = texts.join(F.broadcast(ids.select("id").distinct()), "id", "left_semi")
+        words = chosen.mapInArrow(_words, "id long, content long, words binary").join(ids, ["id", "content"])
+        words = checkpointed(words.groupBy("content").agg(F.first("words").alias("words")))
         both = pairs.join(words.toDF("a", "a_words"), "a").join(words.toDF("b", "b_words"), "b")
         return checkpointed(both.mapInArrow(_verified(run, similarity), "a long, b long"))
 
     def with_component(links: DataFrame) -> DataFrame:
-        named = distinct.select("content", "least_id").join(_members(links), "content", "left")
+        named = distinct.select("content", "least_id", "size").join(_members(links), "content", "left")
         return named.withColumn("component", F.coalesce("component", "content"))
 
     links = linked(checkpointed(_likely_pairs(distinct)))

@@ -33,8 +33,12 @@ from farelane.session import checkpointed, shuffle_partitions
 #: Sketches of a text, and runs in each: two texts with similarity 0.8 share none once in 100,000 times.
 SKETCHES, RUNS = 20, 3
 
-#: Texts whose runs tell which ones are common, and the most common runs to know.  They set the order of runs alone.
-SAMPLED_TEXTS, COMMON_RUNS = 10_000, 200_000
+#: Texts whose runs tell which ones are common: all of this many, and one in five of more.  A share that
+#: shrank would let ever larger groups of texts meet by runs that seem rare.
+SAMPLED_TEXTS, SAMPLED_ONE_IN = 10_000, 5
+
+#: The most common runs to know.  They set the order of runs alone.
+COMMON_RUNS = 400_000
 
 #: Texts whose ids are sent to every task that looks for their words, at most (some 16 bytes each).
 BROADCAST_TEXTS = 1_000_000
@@ -163,16 +167,42 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _run_counts(run: int):
-    """Every labelled run of every text."""
+def _bucket_parts(runs: np.ndarray, buckets: int) -> tuple[np.ndarray, list[slice]]:
+    """The buckets that ascending runs fall into, and each one's part of them."""
+    edges = np.searchsorted(((runs >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+    used = np.flatnonzero(np.diff(edges))
+    return used, [slice(edges[b], edges[b + 1]) for b in used]
+
+
+def _all_runs(run: int, buckets: int):
+    """Every labelled run of every text, in order within each bucket."""
+
+    def parcels(held: list[np.ndarray]) -> pa.RecordBatch:
+        runs = np.sort(np.concatenate(held))
+        used, parts = _bucket_parts(runs, buckets)
+        return pa.record_batch({"bucket": pa.array(used, pa.int32()), "runs": pa.array([ta.pack(runs[p]) for p in parts], pa.binary())})
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
         for texts in _texts(batches):
-            yield pa.record_batch({"run": pa.array(np.concatenate([np.zeros(0, np.uint64), *texts.labelled(run)]).view(np.int64))})
+            for runs in texts.labelled(run):
+                held.append(runs)
+                n_held += len(runs)
+            if n_held > PARCEL_RUNS:
+                yield parcels(held)
+                held, n_held = [], 0
+        if n_held:
+            yield parcels(held)
 
     return each
 
 
+def _counted(key: tuple, parcels: pa.Table) -> pa.Table:
+    """The bucket's runs that occur more than twice."""
+    runs, n = np.unique(np.concatenate([ta.unpack(x, np.uint64) for x in parcels["runs"].to_pylist()]), return_counts=True)
+    return pa.table({"run": runs[n > 2].view(np.int64), "n": n[n > 2]})
+
+
 def _first_runs(run: int, similarity: float, common: np.ndarray, counts: np.ndarray, buckets: int):
     """The runs of each text that stand first by count and hash, one of which any text that links to it has among its own.
 
@@ -190,9 +220,7 @@ def _first_runs(run: int, similarity: float, common: np.ndarray, counts: np.ndar
     def parcels(runs: np.ndarray, content: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
         order = np.lexsort((content, runs))
         runs, content, place = runs[order], content[order], place[order]
-        edges = np.searchsorted(((runs >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
-        used = np.flatnonzero(np.diff(edges))
-        parts = [slice(edges[b], edges[b + 1]) for b in used]
+        used, parts = _bucket_parts(runs, buckets)
         return pa.record_batch({
             "bucket": pa.array(used, pa.int32()),
             "runs": pa.array([ta.pack(runs[p]) for p in parts], pa.binary()),
@@ -277,10 +305,11 @@ def _likely_pairs(distinct: DataFrame) -> DataFrame:
     )
 
 
-def _common_runs(texts: DataFrame, n_texts: int, run: int) -> tuple[np.ndarray, np.ndarray]:
+def _common_runs(texts: DataFrame, n_texts: int, run: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Runs that stand in several texts of a sample, in order, and in how many."""
-    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(n_texts // SAMPLED_TEXTS + 1)) == 0)
-    counts = sample.mapInArrow(_run_counts(run), "run long").groupBy("run").agg(F.count("*").alias("n")).where("n > 2")
+    one_in = min(n_texts // SAMPLED_TEXTS + 1, SAMPLED_ONE_IN)
+    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0)
+    counts = sample.mapInArrow(_all_runs(run, buckets), "bucket int, runs binary").groupBy("bucket").applyInArrow(_counted, "run long, n long")
     table = counts.orderBy(F.desc("n"), "run").limit(COMMON_RUNS).toArrow()
     common, n = table.column("run").to_numpy(), table.column("n").to_numpy()
     order = np.argsort(common)
@@ -291,7 +320,7 @@ def _pairs_between_classes(texts: DataFrame, n_texts: int, named: DataFrame, run
     """All pairs of texts in different components that may share enough runs to link."""
     n_runs = named.agg(F.sum((1 - similarity) * F.col("size") + 1)).first()[0] or 0
     buckets = max(shuffle_partitions(texts.sparkSession), int(n_runs) // PARCEL_RUNS + 1)
-    sent = texts.mapInArrow(_first_runs(run, similarity, *_common_runs(texts, n_texts, run), buckets), "bucket int, runs binary, texts binary, places binary")
+    sent = texts.mapInArrow(_first_runs(run, similarity, *_common_runs(texts, n_texts, run, buckets), buckets), "bucket int, runs binary, texts binary, places binary")
     shared = sent.groupBy("bucket").applyInArrow(_shared_runs, "run long, content long, place int")
     placed = checkpointed(shared.join(named.select("content", "component", "size"), "content"))
     open_runs = placed.groupBy("run").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")

@@ -44,7 +44,7 @@ COMMON_RUNS = 400_000
 BROADCAST_TEXTS = 1_000_000
 
 #: Runs that leave a task, or meet in one, at a time.
-PARCEL_RUNS = 2_000_000
+PARCEL_RUNS = 500_000
 
 #: Texts with one rare run that one task pairs with the others.
 BLOCK = 500

@@ -49,12 +49,20 @@ BOILERPLATE_NAMES = frozenset(
 #: Scores, in hundredths of a natural logarithm of the odds that a block is content.
 IN_CONTENT, IN_BOILERPLATE, PER_WORD, MOST_WORDS, ALL_LINKS, SHORT = 500, -800, 10, 20, -400, -60
 
+#: Score of any length on a page of short blocks: more than a block's links to its neighbours.
+ANY_LENGTH = 200
+
 #: Strength of the links between neighbours, and between blocks with the same parent.
 NEXT_TO, SAME_PARENT = 30, 60
 
-_TOKENS = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>""", re.DOTALL)
-#: What an element is by itself.  A wrapper is boilerplate unless it holds the main text.
-NEUTRAL, CONTENT, WRAPPER, BOILERPLATE = range(4)
+#: Comments and tags.  One that nothing closes runs to the end of the page, so that each character is read once.
+_TOKENS = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)""", re.DOTALL
+)
+
+#: What an element is by itself.  A wrapper is boilerplate unless it holds the main text, and a
+#: header unless it lies in the main text, where it holds the title.
+NEUTRAL, CONTENT, HEADER, WRAPPER, BOILERPLATE = range(5)
 
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
@@ -89,8 +97,10 @@ def _kind(tag: str, attributes: str) -> int:
     names = {w for m in _NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()} if "=" in attributes else set()
     if tag != "article":
         names = {w for name in names for w in re.split(r"[^a-z]+", name)}
-    if tag == "form" or names & BOILERPLATE_NAMES:
+    if tag == "form" or names & BOILERPLATE_NAMES - {"header"}:
         return WRAPPER
+    if tag == "header" or "header" in names:
+        return HEADER
     return CONTENT if tag in CONTENT_TAGS or names & CONTENT_NAMES else NEUTRAL
 
 
@@ -104,7 +114,7 @@ def _around_main_text(elements: list[Element]) -> set[int]:
     if not found:
         depth, closed = [0], [False]
         for e in elements[1:]:
-            depth.append(depth[e.outer] + (e.kind == WRAPPER))
+            depth.append(depth[e.outer] + (e.kind in (HEADER, WRAPPER)))
             closed.append(closed[e.outer] or e.kind == BOILERPLATE or elements[e.outer].tag == "article")
         articles = [i for i, e in enumerate(elements) if e.tag == "article" and not closed[i]]
         least = min((depth[i] for i in articles), default=0)
@@ -126,7 +136,7 @@ def _places(elements: list[Element]) -> list[int]:
             places.append(0)
         elif e.tag == "main" or (e.tag == "article" and i in around):
             places.append(IN_CONTENT)
-        elif e.kind == BOILERPLATE or (e.kind == WRAPPER and i not in around) or (e.tag == "header" and outer <= 0):
+        elif e.kind == BOILERPLATE or (i not in around and (e.kind == WRAPPER or (e.kind == HEADER and outer <= 0))):
             places.append(IN_BOILERPLATE)
         else:
             places.append(IN_CONTENT if e.kind == CONTENT and outer == 0 else outer)
@@ -198,9 +208,9 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def _score(block: Block) -> int:
-    words = block.text.count(" ") + 1
-    return block.place + min(words, MOST_WORDS) * PER_WORD + SHORT + ALL_LINKS * min(block.linked, len(block.text)) // len(block.text)
+def _score(block: Block, by_length: bool) -> int:
+    length = min(block.text.count(" ") + 1, MOST_WORDS) * PER_WORD + SHORT if by_length else ANY_LENGTH
+    return block.place + length + ALL_LINKS * min(block.linked, len(block.text)) // len(block.text)
 
 
 def minimum_cut(scores: list[int], links: list[tuple[int, int, int]]) -> list[bool]:
@@ -255,7 +265,10 @@ def minimum_cut(scores: list[int], links: list[tuple[int, int, int]]) -> list[bo
 
 
 def main_text(page: str | None) -> str:
-    """The page's content blocks, one a line."""
+    """The page's content blocks, one a line.
+
+    Where all blocks are too short to count as content, their places and links decide alone.
+    """
     blocks = page_blocks(page or "")
     links = [(i, i + 1, NEXT_TO) for i in range(len(blocks) - 1)]
     latest: dict[int, int] = {}
@@ -263,7 +276,11 @@ def main_text(page: str | None) -> str:
         if block.parent in latest:
             links.append((latest[block.parent], i, SAME_PARENT))
         latest[block.parent] = i
-    return "\n".join(b.text for b, kept in zip(blocks, minimum_cut([_score(b) for b in blocks], links), strict=True) if kept)
+    for by_length in (True, False):
+        sides = minimum_cut([_score(b, by_length) for b in blocks], links)
+        if any(sides):
+            break
+    return "\n".join(b.text for b, kept in zip(blocks, sides, strict=True) if kept)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
 
 from farelane.llm.main_text import extract_main_text, main_text, minimum_cut
 
@@ -39,6 +40,31 @@ def test_page_without_landmarks():
     assert main_text(page).split("\n") == ["Title", LONG, "Short.", LONG]
 
 
+def test_titles_in_headers_of_the_main_text():
+    for page in (
+        f"<header class=site-header>{LONG}</header><article><header class=entry-header><h1>Title</h1></header><p>{LONG}</p></article>",
+        f"<div class=site-header>{LONG}</div><main><div class=page-header><h1>Title</h1></div><p>{LONG}</p></main>",
+        f"<article><div class='article-header'><h1>Title</h1></div><p>{LONG}</p><footer class=entry-footer>{LONG}</footer></article>",
+        f"<div class=header>{LONG}</div><div class=post><div class=post-header><h1>Title</h1></div><p>{LONG}</p></div>",
+    ):
+        assert main_text(page).split("\n") == ["Title", LONG], page
+
+
+def test_short_pages_without_landmarks():
+    menu, notice = "<ul><li><a href=/>Home</a><li><a href=/x>More</a></ul>", "<div class=cookie-notice>We use cookies.</div>"
+    for paragraph in (LONG, "The shop is shut today.", "Gone."):
+        assert main_text(f"{menu}<h1>Title</h1><p>{paragraph}</p>{notice}").split("\n") == ["Title", paragraph]
+    assert main_text(menu + notice) == ""
+
+
+def test_unclosed_tags_are_read_once():
+    for piece in ("<a ", "<a b='", '<a b="c" "', "<!x", "<a =", "</p "):
+        start = time.process_time()
+        assert main_text(f"<article><p>{LONG}</p>" + piece * (1_000_000 // len(piece))) == LONG
+        assert time.process_time() - start < 5, piece
+    assert main_text(f"""<article><p class="a"">{LONG}</p><p title='1 > 0' it's>"Yes"</p></article>""") == f'{LONG}\n"Yes"'
+
+
 def test_cheapest_of_all_labellings():
     rng = random.Random(2)
     for _ in range(200):

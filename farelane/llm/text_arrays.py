@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -71,19 +70,18 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-@lru_cache(maxsize=2)
-def _powers_up_to(size: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (_BASE, pow(_BASE, -1, 2**64)):
-        steps = np.full(size, base, np.uint64)
-        steps[0] = 1
-        out.append(np.multiply.accumulate(steps))
-    return out[0], out[1]
+#: The longest tables of powers that this process has needed.  A worker lives through many tasks and keeps them.
+_held_powers = np.ones((2, 1), np.uint64)
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers(size: int) -> np.ndarray:
     """Powers of the hash base and of its inverse modulo 2**64, for ``size`` units at least."""
-    return _powers_up_to(1 << max(22, size.bit_length()))
+    global _held_powers
+    if size > _held_powers.shape[1]:
+        steps = np.empty((2, 1 << (size - 1).bit_length()), np.uint64)
+        steps[0], steps[1], steps[:, 0] = _BASE, pow(_BASE, -1, 2**64), 1
+        _held_powers = np.multiply.accumulate(steps, axis=1, out=steps)
+    return _held_powers
 
 
 def running_sums(units: np.ndarray) -> np.ndarray:

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 from pyspark.sql import functions as F
 
-from farelane.llm.language_model import score_texts
+from farelane.llm.language_model import LEAST_COUNT, LEAST_GAIN, SMOOTHING, score_texts
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 
@@ -38,6 +39,60 @@ def test_scores(spark):
     assert all(r.score <= 0 for r in got.values())
 
 
+def _tree_scores(rows):
+    """Each text's score by a suffix tree held in one dictionary, and the length of its longest state."""
+    follows, texts = defaultdict(Counter), {i: [None, *_tokens(t)] for i, t, _ in rows}
+    for i, _, fit in rows:
+        for end in range(1, len(texts[i])) if fit else ():
+            for start in range(end + 1):
+                follows[tuple(texts[i][start:end])][texts[i][end]] += 1
+    words = Counter(w for i, _, fit in rows if fit for w in texts[i][1:])
+    everything = sum(words.values()) + len(words) + 1
+
+    @cache
+    def chance(context, word, less):
+        if not context:
+            return (words[word] - less + 1) / everything
+        own = follows[context]
+        return (own[word] - less + SMOOTHING * chance(context[1:], word, less)) / (own.total() - less + SMOOTHING)
+
+    @cache
+    def stays(context):
+        if not context:
+            return True
+        own = follows[context]
+        if own.total() < LEAST_COUNT or not stays(context[1:]):
+            return False
+        return sum(n * math.log(chance(context, w, 1) / chance(context[1:], w, 1)) for w, n in own.items()) >= LEAST_GAIN
+
+    scores, longest = {}, 0
+    for i, text in texts.items():
+        scores[i] = 0
+        for end in range(1, len(text)):
+            size = 0
+            while size < end and stays(tuple(text[end - size - 1 : end])):
+                size += 1
+            longest = max(longest, size)
+            scores[i] += math.log10(chance(tuple(text[end - size : end]), text[end], 0))
+    return scores, longest
+
+
+def test_states_of_any_length(spark):
+    # What follows "x o o o" is told by its first word alone.
+    rng = random.Random(3)
+    parts = ["a o o o one", "b o o o two", "c o o o three", "d", "o", "D e"]
+    rows = [(i, " ".join(rng.choices(parts, k=rng.randint(0, 25))), i % 5 != 0) for i in range(90)]
+    want, longest = _tree_scores(rows)
+    assert longest >= 4
+    docs = spark.createDataFrame(rows, "doc_id long, text string, fit boolean")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in ("3", before):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        got = {r.id: r.score for r in score_texts(docs, F.col("fit")).collect()}
+        assert got.keys() == want.keys()
+        assert all(math.isclose(got[i], want[i], rel_tol=1e-9, abs_tol=1e-9) for i in want)
+
+
 def test_no_texts_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     assert [r.score for r in score_texts(docs, F.lit(False)).collect()] == [0.0, 0.0]

@@ -206,6 +206,20 @@ def _chances(tokens: _Tokens, own: np.ndarray, replies: pa.Table, depths: int, b
     return out
 
 
+def _placed(blocks: DataFrame, tasks: int) -> DataFrame:
+    """Write a table with each block's rows in one partition, so that every later round reads them where they lie.
+
+    Adaptive plans do not record how their rows lie, so this one is not adaptive.
+    """
+    conf = blocks.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return checkpointed(blocks.repartition(tasks, "block"))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text with a model of those for which ``train`` holds.
 
@@ -229,8 +243,8 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     id_type = named.schema["id"].dataType.simpleString()
     texts = named.mapInArrow(squeeze, f"id {id_type}, train boolean, text binary")
     texts = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
-    # Each round reads the blocks where they lie.
-    texts = checkpointed(texts.repartition(max(min(blocks, shuffle_partitions(spark)), blocks // TASK_BLOCKS), "block"))
+    tasks = max(min(blocks, shuffle_partitions(spark)), blocks // TASK_BLOCKS)
+    texts = _placed(texts, tasks)
 
     def trained(texts: pa.Table, tokens: _Tokens) -> np.ndarray:
         return np.repeat(texts["train"].to_numpy(), np.diff(tokens.rows)).astype(np.int64)
@@ -254,10 +268,11 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
 
     replies, n_tokens, everything = spark.createDataFrame([], _TO_BLOCKS), 0, 1
     for depth in count():
-        found = checkpointed(with_replies(replies, send(depth, everything), _TO_BUCKETS).groupBy("bucket").applyInArrow(_judge(depth), _TO_BLOCKS))
+        sent = with_replies(replies, send(depth, everything), _TO_BUCKETS)
+        found = _placed(sent.groupBy("bucket").applyInArrow(_judge(depth), _TO_BLOCKS), tasks)
         if found.isEmpty():
             break
-        replies = replies.union(found)
+        replies = replies.union(found) if depth else found
         if not depth:
             n_tokens, n_words = found.agg(F.sum("tokens"), F.sum("words")).first()
             everything = n_tokens + n_words + 1

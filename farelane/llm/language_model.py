@@ -253,7 +253,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         def sent(key: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
             if depth and not np.any(replies["depth"].to_numpy() == depth - 1):
                 # No context of this block stayed in the last round.
-                texts = texts.slice(0, 0)
+                texts, replies = texts.slice(0, 0), replies.slice(0, 0)
             tokens = _tokens(texts)
             own = trained(texts, tokens)
             found = _chances(tokens, own, replies, depth, buckets, everything)

@@ -10,6 +10,7 @@ from functools import cache
 
 from pyspark.sql import functions as F
 
+from farelane.llm import language_model
 from farelane.llm.language_model import LEAST_COUNT, LEAST_GAIN, SMOOTHING, score_texts
 
 WORD = "[^\\x20\\x09-\\x0D]+"
@@ -93,6 +94,20 @@ def test_states_of_any_length(spark):
         assert all(math.isclose(got[i], want[i], rel_tol=1e-9, abs_tol=1e-9) for i in want)
 
 
+def test_blocks_end_in_different_rounds(spark, monkeypatch):
+    # Texts of single words leave their blocks without a context to extend long before the others.
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 100)
+    rng = random.Random(5)
+    parts = ["a o o o one", "b o o o two", "c o o o three", "d"]
+    rows = [(i, " ".join(rng.choices(parts, k=12)) if i % 3 == 0 else f"w{i}", True) for i in range(90)]
+    want, longest = _tree_scores(rows)
+    assert longest >= 4
+    docs = spark.createDataFrame(rows, "doc_id long, text string, fit boolean")
+    got = {r.id: r.score for r in score_texts(docs, F.col("fit")).collect()}
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[i], want[i], rel_tol=1e-9, abs_tol=1e-9) for i in want)
+
+
 def test_no_texts_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     assert [r.score for r in score_texts(docs, F.lit(False)).collect()] == [0.0, 0.0]

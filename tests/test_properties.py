@@ -243,3 +243,12 @@ def test_saved_segmentation_labels_customers_the_same_way(spark, scratch):
     again = {r["customer"]: r["segment"] for r in reloaded.assign(customers).collect()}
     original = {r["customer"]: r["segment"] for r in result.segments.collect()}
     assert again == original
+
+
+def test_history_takes_more_tasks_for_more_legs(spark, monkeypatch):
+    legs = _habit_legs(spark)
+    want = sorted(map(str, hist.history_features(legs).collect()))
+    monkeypatch.setattr(hist, "TASK_ROWS", 10)
+    got = hist.history_features(legs)
+    assert got.rdd.getNumPartitions() >= legs.count() / 10 > 8
+    assert sorted(map(str, got.collect())) == want

@@ -33,9 +33,8 @@ from farelane.session import checkpointed, shuffle_partitions
 #: Sketches of a text, and runs in each: two texts with similarity 0.8 share none once in 100,000 times.
 SKETCHES, RUNS = 20, 3
 
-#: Texts whose runs tell which ones are common: all of this many, and one in five of more.  A share that
-#: shrank would let ever larger groups of texts meet by runs that seem rare.
-SAMPLED_TEXTS, SAMPLED_ONE_IN = 10_000, 5
+#: Runs are counted by their first 40 bits, which take half the space.  Those that share them count together.
+COUNTED_SHIFT = np.uint64(24)
 
 #: The most common runs to know.  They set the order of runs alone.
 COMMON_RUNS = 400_000
@@ -175,12 +174,12 @@ def _bucket_parts(runs: np.ndarray, buckets: int) -> tuple[np.ndarray, list[slic
 
 
 def _all_runs(run: int, buckets: int):
-    """Every labelled run of every text, in order within each bucket."""
+    """The first bits of every labelled run of every text, in order within each bucket."""
 
     def parcels(held: list[np.ndarray]) -> pa.RecordBatch:
         runs = np.sort(np.concatenate(held))
         used, parts = _bucket_parts(runs, buckets)
-        return pa.record_batch({"bucket": pa.array(used, pa.int32()), "runs": pa.array([ta.pack(runs[p]) for p in parts], pa.binary())})
+        return pa.record_batch({"bucket": pa.array(used, pa.int32()), "runs": pa.array([ta.pack(runs[p] >> COUNTED_SHIFT) for p in parts], pa.binary())})
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
@@ -199,8 +198,11 @@ def _all_runs(run: int, buckets: int):
 
 def _counted(key: tuple, parcels: pa.Table) -> pa.Table:
     """The bucket's runs that occur more than twice."""
-    runs, n = np.unique(np.concatenate([ta.unpack(x, np.uint64) for x in parcels["runs"].to_pylist()]), return_counts=True)
-    return pa.table({"run": runs[n > 2].view(np.int64), "n": n[n > 2]})
+    runs = np.concatenate([ta.unpack(x, np.uint64) for x in parcels["runs"].to_pylist()])
+    runs.sort()
+    often = ta.distinct(runs[2:][runs[2:] == runs[:-2]])
+    n = np.searchsorted(runs, often, side="right") - np.searchsorted(runs, often)
+    return pa.table({"run": often.view(np.int64), "n": n})
 
 
 def _first_runs(run: int, similarity: float, common: np.ndarray, counts: np.ndarray, buckets: int):
@@ -211,8 +213,9 @@ def _first_runs(run: int, similarity: float, common: np.ndarray, counts: np.ndar
 
     def first(runs: np.ndarray) -> np.ndarray:
         if len(common):
-            near = np.minimum(np.searchsorted(common, runs), len(common) - 1)
-            order = np.lexsort((runs, np.where(common[near] == runs, counts[near], 0)))
+            counted = (runs.view(np.uint64) >> COUNTED_SHIFT).view(np.int64)
+            near = np.minimum(np.searchsorted(common, counted), len(common) - 1)
+            order = np.lexsort((runs, np.where(common[near] == counted, counts[near], 0)))
         else:
             order = np.argsort(runs)
         return runs[order[: math.floor((1 - similarity) * len(runs) + ROUNDING) + 1]]
@@ -305,22 +308,20 @@ def _likely_pairs(distinct: DataFrame) -> DataFrame:
     )
 
 
-def _common_runs(texts: DataFrame, n_texts: int, run: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Runs that stand in several texts of a sample, in order, and in how many."""
-    one_in = min(n_texts // SAMPLED_TEXTS + 1, SAMPLED_ONE_IN)
-    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0)
-    counts = sample.mapInArrow(_all_runs(run, buckets), "bucket int, runs binary").groupBy("bucket").applyInArrow(_counted, "run long, n long")
+def _common_runs(texts: DataFrame, run: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most common runs of all texts, in order, and how many texts hold each."""
+    counts = texts.mapInArrow(_all_runs(run, buckets), "bucket int, runs binary").groupBy("bucket").applyInArrow(_counted, "run long, n long")
     table = counts.orderBy(F.desc("n"), "run").limit(COMMON_RUNS).toArrow()
     common, n = table.column("run").to_numpy(), table.column("n").to_numpy()
     order = np.argsort(common)
     return common[order], n[order]
 
 
-def _pairs_between_classes(texts: DataFrame, n_texts: int, named: DataFrame, run: int, similarity: float) -> DataFrame:
+def _pairs_between_classes(texts: DataFrame, named: DataFrame, run: int, similarity: float) -> DataFrame:
     """All pairs of texts in different components that may share enough runs to link."""
     n_runs = named.agg(F.sum((1 - similarity) * F.col("size") + 1)).first()[0] or 0
     buckets = max(shuffle_partitions(texts.sparkSession), int(n_runs) // PARCEL_RUNS + 1)
-    sent = texts.mapInArrow(_first_runs(run, similarity, *_common_runs(texts, n_texts, run, buckets), buckets), "bucket int, runs binary, texts binary, places binary")
+    sent = texts.mapInArrow(_first_runs(run, similarity, *_common_runs(texts, run, buckets), buckets), "bucket int, runs binary, texts binary, places binary")
     shared = sent.groupBy("bucket").applyInArrow(_shared_runs, "run long, content long, place int")
     placed = checkpointed(shared.join(named.select("content", "component", "size"), "content"))
     open_runs = placed.groupBy("run").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
@@ -370,7 +371,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     links = linked(checkpointed(_likely_pairs(distinct)))
     named = checkpointed(with_component(links))
-    pairs = checkpointed(_pairs_between_classes(texts, listed.count(), named, run, similarity))
+    pairs = checkpointed(_pairs_between_classes(texts, named, run, similarity))
     if not pairs.isEmpty():
         named = with_component(links.union(linked(pairs)))
     least = named.groupBy("component").agg(F.min("least_id").alias("class_id"))

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from farelane.llm.components import connected_components
-from farelane.llm.near_duplicates import edits_within, near_duplicate_classes
+from farelane.llm.near_duplicates import _common_runs, edits_within, near_duplicate_classes
 
 
 def test_edits_match_the_full_table():
@@ -87,6 +87,11 @@ def test_every_link_counts(spark):
     assert {r.id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(want))
 
 
+def test_runs_are_counted_in_all_texts(spark):
+    texts = spark.range(30_000).selectExpr("id", "'a b c d e' AS text")
+    assert [n.tolist() for n in _common_runs(texts, 5, 4)[1:]] == [[30_000]]
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (200, 201), (201, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -252,3 +252,19 @@ def test_history_takes_more_tasks_for_more_legs(spark, monkeypatch):
     got = hist.history_features(legs)
     assert got.rdd.getNumPartitions() >= legs.count() / 10 > 8
     assert sorted(map(str, got.collect())) == want
+
+
+def test_one_large_history_takes_more_tasks_for_more_legs(spark, monkeypatch):
+    legs = _habit_legs(spark).withColumn("customer", F.lit("0"))
+    want = sorted(map(str, hist.history_features(legs).collect()))
+    monkeypatch.setattr(hist, "TASK_ROWS", 5)
+    got = hist.history_features(legs, hot_rows=50, block_rows=7)
+    assert got.rdd.getNumPartitions() >= legs.count() / 5 > 16
+    assert sorted(map(str, got.collect())) == want
+
+
+def test_history_is_sorted_once_per_kind_of_value(spark):
+    """A customer's whole history is one task's work, and each sort holds all of it."""
+    legs = _habit_legs(spark)
+    plan = hist.history_features(legs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") <= 6

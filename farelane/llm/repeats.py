@@ -112,19 +112,19 @@ def _parcels(block: int, step: int, buckets: int, of: np.ndarray, names: np.ndar
     """One row for each bucket that gets names; ``of`` is ascending."""
     edges = np.searchsorted(of, np.arange(buckets + 1))
     used = np.flatnonzero(np.diff(edges))
-    owners: list[bytes | None] = [None] * len(used)
-    table = None
+    tables: list[bytes | None] = [None] * len(used)
+    owners = tables.copy()
     if ids is not None:
-        known, place = np.unique(ids, return_inverse=True)
-        table = ta.pack(known.view(np.uint64))
-        place = place.astype(np.uint32)
-        owners = [ta.pack_small(place[edges[b] : edges[b + 1]]) for b in used]
+        # Only the ids of a bucket's own names go there: with many buckets, each gets few of a block's ids.
+        for i, b in enumerate(used):
+            known, place = np.unique(ids[edges[b] : edges[b + 1]], return_inverse=True)
+            tables[i], owners[i] = ta.pack(known.view(np.uint64)), ta.pack_small(place.astype(np.uint32))
     return pa.table({
         "bucket": pa.array(used, pa.int32()),
         "block": pa.array(np.full(len(used), block), pa.int64()),
         "step": pa.array(np.full(len(used), step), pa.int32()),
         "names": pa.array([ta.pack(names[edges[b] : edges[b + 1]]) for b in used], pa.binary()),
-        "ids": pa.array([table] * len(used), pa.binary()),
+        "ids": pa.array(tables, pa.binary()),
         "owners": pa.array(owners, pa.binary()),
     })
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from farelane.llm import repeats
+from farelane.llm import text_arrays as ta
 from farelane.llm.repeats import COVERS
 from farelane.llm.substring_dedup import remove_repeated_passages
 from farelane.llm.suffix_dedup import remove_earlier_strings
@@ -95,3 +97,10 @@ def test_carried_columns_stay_with_their_row(spark):
     docs = spark.createDataFrame([(1, "x" * 60, "a"), (2, "x" * 60, "b")], "doc_id long, text string, lang string")
     got = {r.row.lang: bytes(r.kept) for r in remove_earlier_strings(docs, carry=["doc_id", "lang"]).collect()}
     assert got == {"a": b"x" * 60, "b": b""}
+
+
+def test_a_bucket_gets_only_the_ids_of_its_own_names():
+    names, ids = np.arange(1000, dtype=np.uint64), np.arange(1000)
+    parcels = repeats._parcels(0, repeats.WHOLE, 100, np.repeat(np.arange(100), 10), names, ids)
+    sent = [ta.unpack(x, np.uint64).tolist() for x in parcels["ids"].to_pylist()]
+    assert sent == [list(range(10 * b, 10 * b + 10)) for b in range(100)]

@@ -268,3 +268,15 @@ def test_history_is_sorted_once_per_kind_of_value(spark):
     legs = _habit_legs(spark)
     plan = hist.history_features(legs)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") <= 6
+
+
+def test_no_task_holds_a_history_of_more_than_300_000_legs(spark, monkeypatch):
+    monkeypatch.setattr(hist, "TASK_ROWS", 10_000)
+    ts = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id")).cast("timestamp_ntz")
+    made = {"purchase_id": F.col("id").cast("string"), "customer": F.lit("0"), "ts": ts}
+    legs = spark.range(300_001).select(
+        *[made.get(f.name, F.lit("1").cast(f.dataType)).cast(f.dataType).alias(f.name) for f in LEGS_SCHEMA]
+    )
+    held = hist.history_features(legs).groupBy(F.spark_partition_id()).agg(F.count("seq").alias("n"), F.max("seq").alias("last")).collect()
+    assert sum(r["n"] for r in held) == max(r["last"] for r in held) == 300_001
+    assert max(r["n"] for r in held) < 300_001

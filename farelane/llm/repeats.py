@@ -17,8 +17,9 @@ Where only earlier texts count, a step before the second one names longer runs a
 the surviving samples.  If an earlier text holds such a run, it holds every shorter
 one inside and speaks for them, so a copy's inner positions need no names of their own.
 
-Texts are dealt into blocks of about two megabytes by a hash of their id.  All
-steps read the same shuffle of the texts.  A block sends each name once however
+Texts are dealt into blocks of about two megabytes by a hash of their id.  Where only
+earlier texts count, each block is a range of ids, so the order of blocks tells which text
+is earlier and names travel without ids.  All steps read the same shuffle of the texts.  A block sends each name once however
 often it holds it, so a passage that stands in a third of all rows adds one entry
 a block.  Answers return as one bit for each name sent.
 """
@@ -51,6 +52,9 @@ SHORT_BITS = 32
 #: Names that one task sorts at a time.
 BUCKET_NAMES = 4_000_000
 
+#: Rows weighed for each block to find the ranges of ids.
+WEIGHED_ROWS = 50
+
 #: The steps that send names: short runs, long runs at the samples, and whole runs.
 SHORT, LONG, WHOLE = 1, 2, 3
 
@@ -74,6 +78,38 @@ def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.set_column(at, "text", ta.squeeze_text(batch.column(at)))
 
 
+def _plain_ids(ids: pa.Array) -> np.ndarray:
+    """Ids with null after all others."""
+    return ids.fill_null(2**63 - 1).to_numpy(zero_copy_only=False)
+
+
+def _range_starts(named: DataFrame, rows: int, blocks: int) -> np.ndarray:
+    """The first id of every block but the first, where blocks are ranges of ids with about as many bytes each.
+
+    In a large table only some rows are weighed, picked by a hash.  They decide where blocks end, not what is found.
+    """
+    some = F.pmod(F.xxhash64("id"), F.lit(max(1, rows // (blocks * WEIGHED_ROWS)))) == 0
+    size = F.least(F.coalesce(F.octet_length("text"), F.lit(0)), F.lit(ta.GROUP_BYTES)) + 1
+    weighed = named.where(some).select("id", size.alias("size")).toArrow()
+    ids, sizes = _plain_ids(weighed["id"].combine_chunks()), weighed["size"].to_numpy()
+    if not len(ids):
+        return ids
+    order = np.argsort(ids)
+    upto = np.cumsum(sizes[order], dtype=np.int64)
+    return np.unique(ids[order][np.searchsorted(upto, upto[-1] * np.arange(1, blocks) / blocks)])
+
+
+def _squeeze_into(starts: np.ndarray) -> Callable:
+    """Like :func:`_squeeze`, with the block whose range holds each id."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _squeeze(batches):
+            block = np.searchsorted(starts, _plain_ids(batch.column("id")), side="right")
+            yield batch.append_column("block", pa.array(block, pa.int64()))
+
+    return each
+
+
 def _bucket_of(names: np.ndarray, buckets: int) -> np.ndarray:
     return ((names >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
 
@@ -141,7 +177,7 @@ def _answers(replies: pa.Table, step: int, of: np.ndarray, buckets: int) -> np.n
 
 
 def _shared_names(step: int, earlier: bool) -> Callable[[pa.Table], pa.Table]:
-    """For each block's names: whether another block sent them too, or with ``earlier`` sent them with a smaller id."""
+    """For each block's names: whether another block sent them too, or with ``earlier`` sent them with a smaller id (a block's own place, where blocks follow each other)."""
 
     def settle(parcels: pa.Table) -> pa.Table:
         kind = np.uint32 if step == SHORT else np.uint64
@@ -197,14 +233,17 @@ def repeated_runs(
         (docs[text_col] if isinstance(text_col, str) else text_col).alias("text"),
         *([F.struct(*[docs[c] for c in carry]).alias("row")] if carry else []),
     )
-    size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size, rows = named.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
     blocks = max(1, -(-size // ta.GROUP_BYTES))
     spread = min(blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     units = size // 6 if words else size
     sampled = max(spread, int(units * len(COVERS[period]) / period) // BUCKET_NAMES + 1)
     merged = max(spread, units // 4 // BUCKET_NAMES + 1)
     parts = "id long, text binary" + (f", row {named.schema['row'].dataType.simpleString()}" if carry else "")
-    texts = named.mapInArrow(_squeeze, parts).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    if earlier_only:
+        texts = named.mapInArrow(_squeeze_into(_range_starts(named, rows, blocks)), f"{parts}, block long")
+    else:
+        texts = named.mapInArrow(_squeeze, parts).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
 
     def sample(key: tuple, texts: pa.Table) -> pa.Table:
         _, _, units, rows, _ = _units(texts, words)
@@ -213,8 +252,7 @@ def repeated_runs(
 
     def row_ids(texts: pa.Table, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The id of each position's row."""
-        ids = texts["id"].combine_chunks().fill_null(2**63 - 1).to_numpy(zero_copy_only=False)
-        return ids[np.searchsorted(rows, at, side="right") - 1]
+        return _plain_ids(texts["id"].combine_chunks())[np.searchsorted(rows, at, side="right") - 1]
 
     def repeated_samples(sums: np.ndarray, rows: np.ndarray, replies: pa.Table) -> np.ndarray:
         """Sampled positions whose short run is repeated."""
@@ -253,16 +291,21 @@ def repeated_runs(
         ids = row_ids(texts, rows, at) if earlier_only else None
         return known, at, ids, *_sorted_names(ta.run_hashes(sums, at, at + length), ids)
 
+    def parcels_of(block: int, step: int, names: np.ndarray) -> pa.Table:
+        """Where only earlier texts count, the block's place among all stands for the ids of its texts."""
+        ids = np.full(len(names), block) if earlier_only else None
+        return _parcels(block, step, merged, _bucket_of(names, merged), names, ids)
+
     def name_long(key: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
         _, _, units, rows, _ = _units(texts, words)
         sums = ta.running_sums(units)
-        _, _, names, _, _, least = long_runs(texts, sums, rows, repeated_samples(sums, rows, replies))
-        return _parcels(key[0].as_py(), LONG, merged, _bucket_of(names, merged), names, least)
+        names = long_runs(texts, sums, rows, repeated_samples(sums, rows, replies))[2]
+        return parcels_of(key[0].as_py(), LONG, names)
 
     def name_whole(key: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
         _, _, units, rows, _ = _units(texts, words)
-        _, _, _, names, _, _, least = whole_runs(texts, replies, ta.running_sums(units), rows)
-        return _parcels(key[0].as_py(), WHOLE, merged, _bucket_of(names, merged), names, least)
+        names = whole_runs(texts, replies, ta.running_sums(units), rows)[3]
+        return parcels_of(key[0].as_py(), WHOLE, names)
 
     def cover(key: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
         data, starts, units, rows, found = _units(texts, words)

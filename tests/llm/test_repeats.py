@@ -104,3 +104,15 @@ def test_a_bucket_gets_only_the_ids_of_its_own_names():
     parcels = repeats._parcels(0, repeats.WHOLE, 100, np.repeat(np.arange(100), 10), names, ids)
     sent = [ta.unpack(x, np.uint64).tolist() for x in parcels["ids"].to_pylist()]
     assert sent == [list(range(10 * b, 10 * b + 10)) for b in range(100)]
+
+
+def test_blocks_are_ranges_of_ids_with_like_shares_of_text(spark, monkeypatch):
+    monkeypatch.setattr(repeats.ta, "GROUP_BYTES", 20_000)
+    rng = random.Random(5)
+    rows = [(i, "".join(rng.choices("abcdef", k=10 * (i % 40)))) for i in rng.sample(range(10**6), 2000)]
+    docs = spark.createDataFrame([*rows, (None, "a"), (rows[0][0], "b")], "id long, text string")
+    starts = repeats._range_starts(docs, len(rows) + 2, 20)
+    block = {i: int(np.searchsorted(starts, i, side="right")) for i, _ in rows}
+    sizes = np.bincount([block[i] for i, _ in rows], [len(t) for _, t in rows])
+    assert len(sizes) == 20 and sizes.max() < 1.6 * sizes.mean()
+    assert [block[i] for i in sorted(block)] == sorted(block.values())

@@ -7,8 +7,10 @@ same order.  Texts that share a sketch are candidates.
 
 Equal texts are one text to begin with.  Within a bucket every text meets three
 others: the one whose buckets are the fullest, mostly the original of its copies, and the
-first and last in an order drawn anew for each sketch.  Verified links are joined into
-classes, so that few links between classes are left to find.
+first and last in an order drawn anew for each sketch.  The likeliest pair of each text is
+compared first and the links are joined into classes; of the other pairs only those between
+classes are compared.  So a large group of copies has about one link a text, and few links
+between classes are left to find.
 
 These are found exactly.  With the runs of all texts in one order, two texts that link share
 one of the first runs of each; rare runs come first, so few others share them.  All
@@ -288,7 +290,7 @@ def _members(links: DataFrame) -> DataFrame:
 
 
 def _likely_pairs(distinct: DataFrame) -> DataFrame:
-    """Each text with three others of every bucket that it is in."""
+    """Each text with three others of every bucket that it is in; ``likeliest`` marks the one with the fullest buckets."""
     buckets = distinct.select("content", F.posexplode("sketches").alias("k", "sketch"))
     shared = buckets.groupBy("k", "sketch").agg(F.count("*").alias("n")).where("n > 1")
     buckets = checkpointed(buckets.join(shared, ["k", "sketch"]))
@@ -297,17 +299,27 @@ def _likely_pairs(distinct: DataFrame) -> DataFrame:
     ends = buckets.join(fullness, "content").groupBy("k", "sketch").agg(
         F.min(turn)["content"].alias("first"),
         F.max(turn)["content"].alias("last"),
-        F.max(F.struct("fullness", "content"))["content"].alias("centre"),
+        F.max(F.struct("fullness", "content")).alias("centre"),
+    )
+    # A text is in one bucket of each sketch at most, so its list is short.
+    met = buckets.join(ends, ["k", "sketch"]).groupBy("content").agg(
+        F.max("centre")["content"].alias("fullest"),
+        F.array_distinct(F.flatten(F.collect_list(F.array("first", "last", "centre.content")))).alias("ends"),
     )
     return (
-        buckets.join(ends, ["k", "sketch"])
-        .select("content", F.explode(F.array("first", "last", "centre")).alias("end"))
+        met.select("content", "fullest", F.explode("ends").alias("end"))
         .where("content <> end")
-        .select(F.least("content", "end").alias("a"), F.greatest("content", "end").alias("b"))
-        .distinct()
+        .groupBy(F.least("content", "end").alias("a"), F.greatest("content", "end").alias("b"))
+        .agg(F.max(F.col("end") == F.col("fullest")).alias("likeliest"))
     )
 
 
+def _between_classes(pairs: DataFrame, named: DataFrame) -> DataFrame:
+    """The pairs whose texts are in different components."""
+    a, b = (named.select(F.col("content").alias(end), F.col("component").alias(f"{end}_component")) for end in ("a", "b"))
+    return pairs.join(a, "a").join(b, "b").where("a_component <> b_component").select("a", "b")
+
+
 def _common_runs(texts: DataFrame, run: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The most common runs of all texts, in order, and how many texts hold each."""
     counts = texts.mapInArrow(_all_runs(run, buckets), "bucket int, runs binary").groupBy("bucket").applyInArrow(_counted, "run long, n long")
@@ -351,7 +363,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         F.min("id").alias("least_id"), F.first("size").alias("size"), F.first("sketches").alias("sketches")
     )
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def words_of(pairs: DataFrame) -> DataFrame:
         # Only texts in some pair are read again, once for each content.
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
         ids = checkpointed(distinct.select("content", F.col("least_id").alias("id")).join(wanted, "content"))
@@ -361,7 +373,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             ids = F.broadcast(ids)
             chosen = texts.join(F.broadcast(ids.select("id").distinct()), "id", "left_semi")
         words = chosen.mapInArrow(_words, "id long, content long, words binary").join(ids, ["id", "content"])
-        words = checkpointed(words.groupBy("content").agg(F.first("words").alias("words")))
+        return checkpointed(words.groupBy("content").agg(F.first("words").alias("words")))
+
+    def linked(pairs: DataFrame, words: DataFrame) -> DataFrame:
         both = pairs.join(words.toDF("a", "a_words"), "a").join(words.toDF("b", "b_words"), "b")
         return checkpointed(both.mapInArrow(_verified(run, similarity), "a long, b long"))
 
@@ -369,11 +383,17 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         named = distinct.select("content", "least_id", "size").join(_members(links), "content", "left")
         return named.withColumn("component", F.coalesce("component", "content"))
 
-    links = linked(checkpointed(_likely_pairs(distinct)))
+    pairs = checkpointed(_likely_pairs(distinct))
+    words = words_of(pairs)
+    links = linked(pairs.where("likeliest"), words)
     named = checkpointed(with_component(links))
+    more = linked(_between_classes(pairs.where("not likeliest"), named), words)
+    if not more.isEmpty():
+        links = links.union(more)
+        named = checkpointed(with_component(links))
     pairs = checkpointed(_pairs_between_classes(texts, named, run, similarity))
     if not pairs.isEmpty():
-        named = with_component(links.union(linked(pairs)))
+        named = with_component(links.union(linked(pairs, words_of(pairs))))
     least = named.groupBy("component").agg(F.min("least_id").alias("class_id"))
     return (
         listed.select("id", "content")

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from farelane.llm.components import connected_components
-from farelane.llm.near_duplicates import _common_runs, edits_within, near_duplicate_classes
+from farelane.llm.near_duplicates import _common_runs, _likely_pairs, edits_within, near_duplicate_classes
 
 
 def test_edits_match_the_full_table():
@@ -87,6 +87,15 @@ def test_every_link_counts(spark):
     assert {r.id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(want))
 
 
+def test_a_group_of_copies_has_one_likeliest_pair_a_text(spark):
+    # Every text shares all sketches with the first one, and half of them with all others.
+    rows = [(i, [k if i == 0 or k % 2 else k * 1000 + i % 3 for k in range(20)]) for i in range(300)]
+    pairs = _likely_pairs(spark.createDataFrame(rows, "content long, sketches array<long>")).collect()
+    likeliest = [(p.a, p.b) for p in pairs if p.likeliest]
+    assert len(likeliest) < len(rows) < len(pairs)
+    assert {i for pair in likeliest for i in pair} == set(range(300))
+
+
 def test_runs_are_counted_in_all_texts(spark):
     texts = spark.range(30_000).selectExpr("id", "'a b c d e' AS text")
     assert [n.tolist() for n in _common_runs(texts, 5, 4)[1:]] == [[30_000]]
